@@ -1,6 +1,9 @@
 """Approximate aggregates with bounded memory per task.
 
-* Distinct routes per day: HyperLogLog++ (``approx_count_distinct``).
+* Distinct routes per day: Apache DataSketches HLL (``hll_sketch_agg``).
+  Small sets are kept as exact coupon lists, so days with few routes are
+  counted without the register collisions of a dense sketch; the sketches
+  merge (``hll_union_agg``) to roll days up to weeks or months.
 * Duration quantiles per station: Greenwald-Khanna style summaries
   (``percentile_approx``), merged across tasks by Spark.
 * Heavy-hitter routes: a Misra-Gries summary of ``k`` counters per partition
@@ -19,10 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_routes_daily(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``(src, dst)`` pairs per service day."""
-    return edges.groupBy("start_date").agg(
-        F.approx_count_distinct(F.struct("src", "dst"), rsd).cast("long").alias("routes_estimate")
+def route_key(src: str = "src", dst: str = "dst") -> F.Column:
+    """One text key per directed route (ids never contain the NUL separator)."""
+    return F.concat_ws("\u0000", F.col(src), F.col(dst))
+
+
+def daily_route_sketches(edges: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of the routes of each service day."""
+    return edges.groupBy("start_date").agg(F.hll_sketch_agg(route_key(), lg_k).alias("sketch"))
+
+
+def approx_distinct_routes_daily(edges: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct ``(src, dst)`` pairs per service day (about 0.8% error at lg_k 14)."""
+    return daily_route_sketches(edges, lg_k).select(
+        "start_date", F.hll_sketch_estimate("sketch").cast("long").alias("routes_estimate")
     )
 
 
