@@ -104,9 +104,11 @@ def distinct_rides(rides: DataFrame) -> DataFrame:
 def unseen_rides(rides: DataFrame, existing: DataFrame) -> DataFrame:
     """Distinct rides not equal to any stored ride on the seven columns.
 
-    ``subtract`` is EXCEPT DISTINCT: a null-safe anti-join plus de-duplication.
+    ``subtract`` is EXCEPT DISTINCT, planned as a null-safe anti-join with the
+    de-duplication above it; de-duplicating first collapses repeated copies
+    map-side, before any of them is shuffled into the join.
     """
-    return rides.select(*RIDE_COLUMNS).subtract(existing.select(*RIDE_COLUMNS))
+    return distinct_rides(rides).subtract(existing.select(*RIDE_COLUMNS))
 
 
 def usable_rides(raw: DataFrame, stations: DataFrame) -> DataFrame:
