@@ -28,3 +28,8 @@ FROM j, b WHERE start_date BETWEEN lo AND hi
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next week's daily departures per station from same-weekday history."""
     return forecast.seasonal_forecast(ride_store(spark, tables_dir), station_store(spark, tables_dir))
+
+
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the demand forecast and of the week-ago baseline on the last stored week."""
+    return forecast.backtest(ride_store(spark, tables_dir), holdout_days=7)

@@ -344,3 +344,22 @@ SELECT src, dst, count(*) AS rides, sum(duration) AS total_duration, min(start_d
 FROM ({EDGES_SQL}) e GROUP BY src, dst
 """
 
+
+
+def rebalancing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average departures, arrivals and net flow per station, weekday and hour."""
+    return usage.rebalancing_profile(ride_store(spark, tables_dir))
+
+
+REBALANCING_PROFILE_SQL = """
+WITH f AS (
+  SELECT start_station_id AS id, CAST(isodow(start_date) AS INT) AS weekday, CAST(hour(started_at) AS INT) AS hour,
+         1 AS dep, 0 AS arr FROM ride_store
+  UNION ALL
+  SELECT end_station_id, CAST(isodow(CAST(ended_at AS DATE)) AS INT), CAST(hour(ended_at) AS INT), 0, 1
+  FROM ride_store WHERE end_station_id IS NOT NULL AND ended_at IS NOT NULL),
+c AS (SELECT id, weekday, hour, sum(dep) AS d, sum(arr) AS a FROM f GROUP BY ALL),
+n AS (SELECT CAST(isodow(start_date) AS INT) AS weekday, count(DISTINCT start_date) AS days FROM ride_store GROUP BY ALL)
+SELECT id, weekday, hour, d / days AS mean_departures, a / days AS mean_arrivals, (a - d) / days AS mean_net
+FROM c JOIN n USING (weekday)
+"""

@@ -214,3 +214,46 @@ def daily_network_metrics(edges: DataFrame) -> DataFrame:
     return sizes.join(active, "start_date").select(
         "start_date", "edges", "distinct_routes", "self_loops", "active_stations"
     )
+
+
+def rebalancing_profile(rides: DataFrame) -> DataFrame:
+    """Average departures, arrivals and net flow per station, weekday and hour.
+
+    Departures count at the hour a ride starts at its start station, arrivals
+    at the hour it ends at its end station (rides without an end arrive
+    nowhere). Means divide by the number of stored days on that weekday, so a
+    negative ``mean_net`` is the bikes a station loses in that hour on an
+    average day: the quantity a rebalancing crew plans around.
+    """
+    out = rides.select(
+        F.col("start_station_id").alias("id"),
+        _weekday("start_date").alias("weekday"),
+        F.hour("started_at").alias("hour"),
+        F.lit(1).alias("_dep"),
+        F.lit(0).alias("_arr"),
+    )
+    arrived = rides.where(F.col("end_station_id").isNotNull() & F.col("ended_at").isNotNull())
+    inbound = arrived.select(
+        F.col("end_station_id").alias("id"),
+        _weekday(F.to_date("ended_at")).alias("weekday"),
+        F.hour("ended_at").alias("hour"),
+        F.lit(0).alias("_dep"),
+        F.lit(1).alias("_arr"),
+    )
+    counts = out.unionByName(inbound).groupBy("id", "weekday", "hour").agg(
+        F.sum("_dep").cast("long").alias("departures"), F.sum("_arr").cast("long").alias("arrivals")
+    )
+    days = (
+        rides.select("start_date")
+        .distinct()
+        .groupBy(_weekday("start_date").alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    return counts.join(days, "weekday").select(
+        "id",
+        "weekday",
+        "hour",
+        (F.col("departures") / F.col("days")).alias("mean_departures"),
+        (F.col("arrivals") / F.col("days")).alias("mean_arrivals"),
+        ((F.col("arrivals") - F.col("departures")) / F.col("days")).alias("mean_net"),
+    )
