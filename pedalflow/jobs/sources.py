@@ -28,3 +28,10 @@ def fetch_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check and download every monthly file named by the period requests."""
     manifest = period_manifest(period_calendar(period_requests(spark, tables_dir), keep=("url_template",)))
     return _fetch(manifest, partitions=8).select("url", "ok", "status", "error", "bytes")
+
+
+WRITE_RIDES_CSV_BY_MONTH_SQL = """
+SELECT started_at, start_station_id, ended_at, end_station_id, duration, start_date, start_date_epoch,
+       strftime(start_date, '%Y%m') AS period
+FROM ride_store
+"""

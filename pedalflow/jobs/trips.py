@@ -191,3 +191,10 @@ SELECT coalesce(max(start_date), DATE '2018-09-14') AS cutoff_date,
 FROM ride_store
 """
 
+
+
+PARSE_FEED_TIMESTAMPS_SQL = f"""
+SELECT started_at AS started_at_text, {ts_sql('started_at')} AS started_at,
+       ended_at AS ended_at_text, {ts_sql('ended_at')} AS ended_at
+FROM trip_feed
+"""
