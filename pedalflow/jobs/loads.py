@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.jobs.common import NORMALIZED_SQL, ride_store, station_feed, station_store, trip_feed
+from pedalflow.jobs.common import ELEMENTS_SQL, NORMALIZED_SQL, ride_store, station_feed, station_store, trip_feed
 from pedalflow.operators import audits, station_history
 from pedalflow.operators.ids import dense_ids
 from pedalflow.operators.loads import ride_batch, ride_load_report as _report
@@ -91,3 +91,22 @@ def merge_stations_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_station_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document first added each station, replaying loads in time order."""
     return station_history.replay_station_loads(station_feed(spark, tables_dir), station_store(spark, tables_dir))
+
+
+# DuckDB: each id's newest valid listing when its rows there agree, else the stored row.
+MERGE_STATIONS_LATEST_SQL = f"""
+WITH e AS ({ELEMENTS_SQL}),
+v AS (SELECT * FROM e
+      WHERE station_id IS NOT NULL AND length(station_id) <= 15 AND name IS NOT NULL AND length(name) <= 255
+        AND (address IS NULL OR length(address) <= 1023) AND (capacity IS NULL OR capacity BETWEEN -32768 AND 32767)
+        AND latitude IS NOT NULL AND longitude IS NOT NULL AND document IS NOT NULL),
+n AS (SELECT station_id, max(document) AS d FROM v GROUP BY 1),
+l AS (SELECT DISTINCT v.station_id, capacity, latitude, longitude, name, address
+      FROM v JOIN n ON v.station_id = n.station_id AND v.document = n.d),
+u AS (SELECT * FROM l WHERE station_id IN (SELECT station_id FROM l GROUP BY 1 HAVING count(*) = 1))
+SELECT * FROM station_store WHERE station_id NOT IN (SELECT station_id FROM u)
+UNION ALL
+SELECT station_id, CAST(capacity AS SMALLINT), CAST(CAST(latitude AS VARCHAR) AS DECIMAL(24,21)),
+       CAST(CAST(longitude AS VARCHAR) AS DECIMAL(24,21)), name, address
+FROM u
+"""

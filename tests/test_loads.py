@@ -145,3 +145,44 @@ def test_merge_takes_newest_valid_listing(spark):
     stored = spark.createDataFrame([("1", 1, 55.0, -3.0, "A", None), ("9", 1, 55.0, -3.0, "Z", None)], STATION_COLUMNS_DDL)
     got = {r.station_id: (r.capacity, r.name) for r in merge_stations_latest(feed, stored).collect()}
     assert got == {"1": (3, "A2"), "2": (2, "B"), "9": (1, "Z")}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_replay_matches_one_by_one_on_documents(spark, data_root, scale):
+    from pedalflow.jobs.common import station_feed, station_store
+
+    feed = station_feed(spark, f"{data_root}/{scale}")
+    stored = station_store(spark, f"{data_root}/{scale}")
+    docs = {}
+    for row in feed.collect():
+        if row.data is None or row.data.stations is None:
+            continue
+        elements = [(s.station_id, s.capacity, s.lat, s.lon, s.name, s.address) for s in row.data.stations]
+        docs[int(row.last_updated)] = elements
+    want = _replay_with_lengths(sorted(docs.items()), {r.station_id for r in stored.collect()})
+    got = {r.station_id: (r.added_by, r.name) for r in replay_station_loads(feed, stored).collect()}
+    assert got == {k: (u, e[4]) for k, (u, e) in want.items()}
+
+
+def _replay_with_lengths(docs, stored_ids):
+    """One insert-only load per document, with every station table rule."""
+    table, added = set(stored_ids), {}
+    for updated, elements in docs:
+        new = {e for e in elements if e[0] is not None and e[0] not in table}
+        ids = [e[0] for e in new]
+        bad = len(ids) != len(set(ids)) or any(
+            len(e[0]) > 15
+            or e[4] is None
+            or len(e[4]) > 255
+            or (e[5] is not None and len(e[5]) > 1023)
+            or (e[1] is not None and not -32768 <= e[1] <= 32767)
+            or e[2] is None
+            or e[3] is None
+            for e in new
+        )
+        if bad:
+            continue
+        for e in new:
+            table.add(e[0])
+            added[e[0]] = (updated, e)
+    return added
