@@ -76,12 +76,17 @@ def ride_load_report(
         .when(~F.col("_start_known"), F.lit("unknown_start_station"))
         .when(~F.coalesce(kept, F.lit(False)), F.lit("on_or_before_cutoff"))
     )
-    flagged = rides.withColumn("_reason", reason)
-    early = flagged.where(F.col("_reason").isNotNull()).groupBy(F.col("_reason").alias("reason")).agg(
-        F.count(F.lit(1)).alias("n")
+    # One aggregation over the parsed feed serves both branches below; Spark
+    # reuses its shuffle, so the feed is scanned and parsed once.
+    grouped = (
+        rides.withColumn("_reason", reason)
+        .groupBy("_reason", *RIDE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    remaining = flagged.where(F.col("_reason").isNull()).select(*RIDE_COLUMNS)
-    copies = remaining.groupBy(*RIDE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    early = grouped.where(F.col("_reason").isNotNull()).groupBy(F.col("_reason").alias("reason")).agg(
+        F.sum("_copies").alias("n")
+    )
+    copies = grouped.where(F.col("_reason").isNull()).select(*RIDE_COLUMNS, "_copies")
     new = copies.select(*RIDE_COLUMNS).subtract(stored_since(stored, cutoff).select(*RIDE_COLUMNS))
     appended = new.agg(F.count(F.lit(1))).scalar()
     late = copies.agg(

@@ -186,3 +186,15 @@ def _replay_with_lengths(docs, stored_ids):
             table.add(e[0])
             added[e[0]] = (updated, e)
     return added
+
+
+def test_load_report_laws(spark, data_root):
+    from pedalflow.jobs import loads
+    from pedalflow.jobs.common import trip_feed
+
+    tables = f"{data_root}/sf0.01"
+    report = {r.reason: r.n for r in loads.ride_load_report(spark, tables).collect()}
+    assert list(report) == ["unparsed_start", "unknown_start_station", "on_or_before_cutoff", "repeated",
+                            "already_stored", "appended"]
+    assert sum(report.values()) == trip_feed(spark, tables).count()
+    assert report["appended"] == loads.assign_ride_ids(spark, tables).count()
