@@ -11,7 +11,7 @@ from pedalflow.sinks.tables import read_rides, read_stations
 
 
 def _doc(spark, updated, elements):
-    """A station document; elements are (station_id, capacity, lat, lon, name, address)."""
+    """A made-up station document; elements are (station_id, capacity, lat, lon, name, address)."""
     stations = [
         {"address": a, "capacity": c, "lon": lon, "lat": lat, "name": n, "station_id": s}
         for s, c, lat, lon, n, a in elements

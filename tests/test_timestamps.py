@@ -6,6 +6,7 @@ from pedalflow.functions.timestamps import day_epoch, epoch_micros, feed_timesta
 
 
 def test_feed_timestamp_rules(spark):
+    # Made up for the test: valid, padded, offset, cut, impossible and junk texts.
     texts = [
         ("2024-03-01 08:00:00.123456+00:00", dt.datetime(2024, 3, 1, 8, 0, 0, 123000)),
         ("2024-03-01 08:00:00.123999+00:00", dt.datetime(2024, 3, 1, 8, 0, 0, 123000)),

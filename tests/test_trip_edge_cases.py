@@ -9,6 +9,7 @@ from pedalflow.operators import network, trips
 from pedalflow.operators.loads import ride_batch
 from pedalflow.schemas import RIDE_COLUMNS, TRIP_FEED_SCHEMA
 
+# Made up for the test, including deliberately malformed times ("n/a", a cut offset).
 RAW = [
     # (name, started_at, start, ended_at, end, duration)
     ("t1", "2024-03-01 08:00:00.123456+00:00", "1", "2024-03-01 08:10:00.000000+00:00", "2", 600),
