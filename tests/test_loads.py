@@ -198,3 +198,15 @@ def test_load_report_laws(spark, data_root):
                             "already_stored", "appended"]
     assert sum(report.values()) == trip_feed(spark, tables).count()
     assert report["appended"] == loads.assign_ride_ids(spark, tables).count()
+
+
+def test_empty_and_missing_station_lists_give_no_rows(spark):
+    from pedalflow.operators.stations import flatten_stations, new_stations
+
+    feed = spark.createDataFrame([(10, "1", {"stations": []}), (10, "2", None)], STATION_FEED_SCHEMA)
+    stored = spark.createDataFrame([("1", 1, 55.0, -3.0, "A", None)], STATION_COLUMNS_DDL)
+    flat = flatten_stations(feed)
+    assert flat.count() == 0
+    out = new_stations(flat, stored)
+    assert out.count() == 0
+    assert out.columns == ["station_id", "capacity", "latitude", "longitude", "name", "address"]
