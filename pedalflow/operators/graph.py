@@ -108,11 +108,49 @@ def _min_label_propagation(labels: DataFrame, links: DataFrame, max_iter: int) -
     raise RuntimeError("label propagation did not converge")
 
 
-def connected_components(vertices: DataFrame, routes: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
+    """The smallest id that each linked vertex can reach, ignoring directions: ``id, component``.
+
+    ``links`` has ``src, dst``; vertices without a link to another are left
+    out. Alternates two steps until nothing changes: every vertex ties its
+    greater neighbours to its smallest one, then its smaller neighbours. Paths
+    shorten by a factor each time, so a long chain takes few rounds. No step
+    gathers a vertex's neighbours in one place.
+    """
+
+    def smallest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("src").agg(F.min("dst").alias("least"))
+
+    pairs = links.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    pairs, before = reliable_checkpoint(pairs.distinct()), None
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        greater = both.join(smallest(both), "src").where(F.col("dst") > F.col("src"))
+        tied = reliable_checkpoint(
+            greater.select(F.col("dst").alias("src"), F.least("src", "least").alias("dst")).distinct()
+        )
+        least = smallest(tied)
+        smaller = tied.join(least, "src").where(F.col("dst") != F.col("least"))
+        pairs = reliable_checkpoint(
+            smaller.select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+            .unionByName(least.select("src", F.col("least").alias("dst")))
+            .distinct()
+        )
+        now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == before:
+            return pairs.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(
+                pairs.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
+            )
+        before = now
+
+
+def connected_components(vertices: DataFrame, routes: DataFrame) -> DataFrame:
     """Weakly connected components labelled by their smallest id: ``id, component``."""
-    labels = reliable_checkpoint(vertices.select("id", F.col("id").alias("label")))
-    result = _min_label_propagation(labels, undirected_pairs(routes), max_iter)
-    return result.select("id", F.col("label").alias("component"))
+    return vertices.join(component_labels(routes), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
 
 
 def strongly_connected_components(vertices: DataFrame, routes: DataFrame, max_rounds: int = 100_000) -> DataFrame:
