@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm import bpe, fingerprints, language_id, mixing, quality, secret_scan
+from pedalflow.llm import bpe, fingerprints, language_id, line_dedup, mixing, near_dedup, quality, secret_scan, substring_dedup
 from pedalflow.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -54,3 +54,18 @@ def tokenizer_path(folder: str | None = None) -> str:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and digest both."""
     return bpe.round_trip(documents(spark, tables_dir), bpe.Vocabulary.read(tokenizer_path()))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lines of every document an earlier line already says."""
+    return line_dedup.line_verdicts(documents(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut from every document the long passages that an earlier one has."""
+    return substring_dedup.without_repeats(documents(spark, tables_dir))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near-duplicate documents and keep the first of each group."""
+    return near_dedup.near_duplicates(documents(spark, tables_dir))
