@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from pedalflow.llm.text import gather_ranges, mix, range_hashes, text_chunks
 
@@ -229,7 +229,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "ids"])
 
     kept = docs.drop("ids")
-    return kept.mapInArrow(run, kept.schema.add("ids", ArrayType(IntegerType())))
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

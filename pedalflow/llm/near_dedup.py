@@ -12,11 +12,10 @@ percent or more; linked documents form groups, and one of each group stays.
 4. What survives is confirmed on the full sets.
 
 A bucket's sets are not paired all with all. First each is compared with the
-bucket's smallest id. Groups found so need no more pairs inside; only buckets
-that still hold several groups go on, where the sets of all but the largest
-group are compared with the rest, in turns of growing size until none is left.
-So every link between groups is found, and thousands of near copies cost one
-comparison each.
+bucket's smallest id, and groups found so need no more pairs inside. Only in
+buckets that still hold several groups, the sets outside the largest group are
+compared with all others, a block of signatures against a block. Just the
+pairs that may be similar become rows, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.text import mix, shingle_sets, text_chunks
@@ -38,6 +37,8 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_VALUES = 40, 5
 #: Signature values compared before each decision.
 BATCH = 40
+#: Signatures compared with as many others at once.
+BLOCK = 256
 #: A pair is dropped if the chance that it is similar enough falls below this.
 MISS = 1e-6
 
@@ -91,7 +92,7 @@ def described(docs: DataFrame) -> DataFrame:
             if filled:
                 keys = iter([np.array([mix(s).sum(), np.bitwise_xor.reduce(mix(s + np.uint64(1)))]).tobytes() for s in filled])
                 found = signatures(filled)
-                signature, bands = iter([x.astype(np.uint16).tobytes() for x in found]), iter(band_keys(found))
+                signature, bands = iter([x.astype(np.uint8).tobytes() for x in found]), iter(band_keys(found))
             row = lambda values, kind: pa.array([next(values) if len(s) else None for s in sets], kind)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), row(keys, pa.binary()), row(signature, pa.binary()), row(bands, pa.list_(pa.int64()))],
@@ -119,6 +120,19 @@ def both_sides(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b")
 
 
+def surviving(a: np.ndarray, b: np.ndarray, limits: list[tuple[int, int]]) -> np.ndarray:
+    """Which rows of two arrays of signatures may be similar enough."""
+    alive, matches, done = np.arange(len(a)), np.zeros(len(a), np.int64), 0
+    for n, least in limits:
+        matches[alive] += (a[alive, done:n] == b[alive, done:n]).sum(axis=1)
+        alive, done = alive[matches[alive] >= least], n
+    return alive
+
+
+def unpacked(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(values), dtype=np.uint8).reshape(-1, _VALUES)
+
+
 def likely(pairs: DataFrame) -> DataFrame:
     """Pairs whose signatures ``a, b`` leave a similar pair possible."""
     limits = least_matches()
@@ -127,16 +141,37 @@ def likely(pairs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 part = batch.slice(at, 4096)
-                a, b = (np.frombuffer(b"".join(part[c].to_pylist()), dtype=np.uint16).reshape(-1, _VALUES) for c in "ab")
-                alive, matches, done = np.arange(len(a)), np.zeros(len(a), np.int64), 0
-                for n, least in limits:
-                    matches[alive] += (a[alive, done:n] == b[alive, done:n]).sum(axis=1)
-                    alive, done = alive[matches[alive] >= least], n
+                alive = surviving(unpacked(part["a"].to_pylist()), unpacked(part["b"].to_pylist()), limits)
                 yield part.select(["src", "dst"]).take(pa.array(alive))
 
     return pairs.mapInArrow(run, "src long, dst long")
 
 
+def likely_between_groups(members: DataFrame) -> DataFrame:
+    """Pairs of different groups that may be similar, from buckets with several groups.
+
+    ``members`` has ``bucket, doc_id, component, signature``, the bucket's
+    ``size`` and ``outside``, true for those not in its largest group. Each of
+    these is compared with the whole bucket, in blocks.
+    """
+    limits = least_matches()
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK)).cast("int")
+    packed = lambda rows, name: rows.groupBy("bucket", block.alias(f"{name}_block")).agg(F.collect_list(F.struct("doc_id", "component", "signature")).alias(name))
+    blocks = packed(members.where("outside"), "a").join(packed(members, "b"), "bucket").select("a", "b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
+        for batch in batches:
+            for a, b in zip(batch["a"], batch["b"]):
+                ids, groups, values = zip(*((np.array(x.values.field(0)), np.array(x.values.field(1)), unpacked(x.values.field(2).to_pylist())) for x in (a, b)))
+                left, right = np.nonzero(groups[0][:, None] != groups[1][None, :])
+                alive = surviving(values[0][left], values[1][right], limits) if len(left) else left
+                one, other = ids[0][left[alive]], ids[1][right[alive]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], schema=schema)
+
+    return blocks.mapInArrow(run, "src long, dst long")
+
+
 def confirmed(pairs: DataFrame) -> DataFrame:
     """Pairs whose full sets ``a, b`` are similar enough."""
 
@@ -182,33 +217,20 @@ def grouped(docs: DataFrame, single: DataFrame) -> DataFrame:
     shared = keys.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     members = reliable_checkpoint(keys.join(reliable_checkpoint(shared.select("bucket", "least")), "bucket"))
     involved = members.select("doc_id").distinct()
-    values = reliable_checkpoint(full_sets(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
+    values = reliable_checkpoint(full_sets(docs.join(involved, "doc_id", "left_semi")))
     signature = single.select("doc_id", "signature")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        candidates = likely(both_sides(reliable_checkpoint(pairs.distinct()), signature, "signature"))
-        return reliable_checkpoint(confirmed(both_sides(reliable_checkpoint(candidates), values, "members")))
-
-    found = links(members.where("doc_id != least").select(F.col("least").alias("src"), F.col("doc_id").alias("dst")))
-    # The smallest id has been compared with its whole bucket.
-    tested, turn = members.select("bucket", F.col("least").alias("doc_id")).distinct(), 4
-    members = members.select("bucket", "doc_id")
-    while True:
-        groups = component_labels(found)
-        named = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        sizes = reliable_checkpoint(named).groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-        members = reliable_checkpoint(named.join(reliable_checkpoint(largest.where("groups > 1")), "bucket"))
-        waiting = members.where("component != largest").join(tested, ["bucket", "doc_id"], "left_anti")
-        ranked = waiting.withColumn("turn", F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id"))))
-        chosen = reliable_checkpoint(ranked.where(F.col("turn") <= turn).select("bucket", F.col("doc_id").alias("own"), F.col("component").alias("other")))
-        if chosen.isEmpty():
-            return groups
-        pairs = members.join(chosen, "bucket").where("component != other")
-        new = links(pairs.select(F.least("own", "doc_id").alias("src"), F.greatest("own", "doc_id").alias("dst")))
-        found = reliable_checkpoint(found.unionByName(new))
-        tested = reliable_checkpoint(tested.unionByName(chosen.select("bucket", F.col("own").alias("doc_id"))))
-        members, turn = members.select("bucket", "doc_id"), 4 * turn
+    confirm = lambda pairs: reliable_checkpoint(confirmed(both_sides(reliable_checkpoint(pairs.distinct()), values, "members")))
+
+    first = members.where("doc_id != least").select(F.col("least").alias("src"), F.col("doc_id").alias("dst")).distinct()
+    links = confirm(likely(both_sides(first, signature, "signature")))
+    groups = component_labels(links).withColumnRenamed("id", "doc_id")
+    named = reliable_checkpoint(members.join(groups, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+    largest = sizes.agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("groups"))
+    # Two sets of which one is the smallest id have been compared.
+    mixed = named.join(reliable_checkpoint(largest.where("groups > 1 and size > 2").drop("groups")), "bucket").join(signature, "doc_id")
+    more = confirm(likely_between_groups(reliable_checkpoint(mixed.withColumn("outside", F.col("component") != F.col("largest")))))
+    return component_labels(links.unionByName(more))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
