@@ -21,10 +21,10 @@ UNITS = ("months", "days")
 def _parse_bound(text: Column, pattern: Column) -> Column:
     """Date of a bound written exactly in its pattern, else null (no trimming)."""
     month = F.when(
-        text.rlike(r"^\d{4}/(0[1-9]|1[0-2])$"),
+        text.rlike(r"^\d{4}/(0[1-9]|1[0-2])\z"),
         F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 6, 2), F.lit("-01")).try_cast("date"),
     )
-    day = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
+    day = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
     return F.when(pattern == MONTH_PATTERN, month).when(pattern == DAY_PATTERN, day)
 
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from pedalflow.jobs.common import station_store, stored_edges
 from pedalflow.operators import approx, graph, network
+from pedalflow.tables import reliable_checkpoint
 
 
 def _graph(spark: SparkSession, tables_dir: str):
     edges = stored_edges(spark, tables_dir)
-    return graph.all_vertices(station_store(spark, tables_dir), edges), graph.route_graph(edges)
+    # The rides are read once; every round works on the stored route graph.
+    routes = reliable_checkpoint(graph.route_graph(edges))
+    return reliable_checkpoint(graph.all_vertices(station_store(spark, tables_dir), routes)), routes
 
 
 def station_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

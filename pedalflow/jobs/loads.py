@@ -23,9 +23,8 @@ _SEVEN = ", ".join(RIDE_COLUMNS)
 
 def _position_and_feed(spark: SparkSession, tables_dir: str):
     stored = ride_store(spark, tables_dir)
-    cut, resume, max_id = load_position(stored)
-    feed = trip_feed(spark, tables_dir).where(F.col("feed_month") >= F.lit(resume))
-    return stored, feed, F.lit(cut).cast("date"), max_id
+    cut, _, max_id = load_position(stored)
+    return stored, trip_feed(spark, tables_dir), F.lit(cut).cast("date"), max_id
 
 
 def ride_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,13 +99,13 @@ SELECT * FROM v WHERE len(violations) > 0
 
 def write_new_stations_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the stations a load would append as one quoted CSV file; read it back."""
-    from pedalflow.plans.station_load import new_station_rows
+    from pedalflow.plans.station_load import checked_station_rows
     from pedalflow.operators.stations import newest_document, to_stored_types
     from pedalflow.schemas import STATION_COLUMNS, STATION_TABLE_SCHEMA
     from pedalflow.sinks.csv import read_staged_csv, write_dimension_csv
     from pedalflow.tables import scratch_path
 
-    rows = new_station_rows(newest_document(station_feed(spark, tables_dir)), station_store(spark, tables_dir))
+    rows = checked_station_rows(newest_document(station_feed(spark, tables_dir)), station_store(spark, tables_dir))
     path = scratch_path(spark, "new_stations_csv")
     write_dimension_csv(to_stored_types(rows).select(*STATION_COLUMNS), path)
     return read_staged_csv(spark, path, STATION_TABLE_SCHEMA)

@@ -6,18 +6,14 @@
   merge (``hll_union_agg``) to roll days up to weeks or months.
 * Duration quantiles per station: Greenwald-Khanna style summaries
   (``percentile_approx``), merged across tasks by Spark.
-* Heavy-hitter routes: a Misra-Gries summary of ``k`` counters per partition
-  (Misra and Gries 1982; mergeable summaries, Agarwal et al. 2012). Summaries
-  are merged by summing counters in a Spark aggregation. Every estimate is at
-  most the true count and at least ``true - E/(k+1)`` for ``E`` edges, so with
-  ``k >= 1999`` each estimate is within 0.05% of E.
+* Heavy-hitter routes: Spark's mergeable frequent-items sketch
+  (``approx_top_k``), one pass and a fixed number of tracked routes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,35 +50,15 @@ def approx_duration_quantiles(edges: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            counts = batch.groupby(["src", "dst"], dropna=False).size()
-            counters = counts if counters is None else counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Decrement every counter by the (k+1)-th largest and drop the non-positive ones.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        if counters is not None and len(counters):
-            out = counters.rename("c").reset_index()
-            out.columns = ["src", "dst", "c"]
-            yield out
-
-    return summarize
-
-
-def heavy_hitter_routes(edges: DataFrame, *, k: int = 2000, share: float = 0.0075) -> DataFrame:
+def heavy_hitter_routes(edges: DataFrame, *, tracked: int = 20_000, share: float = 0.0075) -> DataFrame:
     """Routes whose estimated edge count is at least ``share`` of all edges.
 
-    With the default ``k`` every route holding 1% or more of the edges is
-    returned, no route under 0.5% is, and each ``count_estimate`` is within
-    0.05% of the edge count of the truth.
+    A sketch of ``tracked`` routes is kept for each task and merged; a count is
+    off by at most about the edge count over ``tracked``, so every route that
+    holds 1% or more of the edges is returned and no route under 0.5% is.
     """
-    total = edges.select(F.count(F.lit(1))).scalar()
-    summaries = edges.select("src", "dst").mapInPandas(_misra_gries(k), "src string, dst string, c long")
-    merged = summaries.groupBy("src", "dst").agg(F.sum("c").alias("count_estimate"))
-    return merged.where(F.col("count_estimate") >= total * F.lit(share)).select("src", "dst", "count_estimate")
+    most = math.ceil(1 / share)
+    found = edges.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(concat_ws('\\u0000', src, dst), {most}, {tracked})").alias("top"))
+    rows = found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("total") * F.lit(share))
+    ends = F.split(F.col("t.item"), "\u0000")
+    return rows.select(ends[0].alias("src"), ends[1].alias("dst"), F.col("t.count").alias("count_estimate"))

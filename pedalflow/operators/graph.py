@@ -11,6 +11,8 @@ with a one-row aggregate.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,6 @@ def pagerank(
     *,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 1000,
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly: ``id, pagerank``.
 
@@ -62,7 +63,7 @@ def pagerank(
     )
     ranks = reliable_checkpoint(flagged.withColumn("pagerank", F.lit(1.0 / n)))
     dangling = flagged.agg(F.sum(F.col("_dangling").cast("double"))).first()[0] / n
-    for _ in range(max_iter):
+    while True:
         contrib = (
             links.join(ranks.select(F.col("id").alias("src"), "pagerank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -88,9 +89,9 @@ def pagerank(
     return ranks.select("id", "pagerank")
 
 
-def _min_label_propagation(labels: DataFrame, links: DataFrame, max_iter: int) -> DataFrame:
+def _min_label_propagation(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Repeat label(v) = min(label(v), label(u) for links u -> v) until stable."""
-    for _ in range(max_iter):
+    while True:
         incoming = (
             links.join(labels, links["src"] == labels["id"])
             .groupBy(links["dst"].alias("id"))
@@ -105,7 +106,6 @@ def _min_label_propagation(labels: DataFrame, links: DataFrame, max_iter: int) -
         labels = new.drop("_old")
         if changed == 0:
             return labels
-    raise RuntimeError("label propagation did not converge")
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def connected_components(vertices: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def strongly_connected_components(vertices: DataFrame, routes: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def strongly_connected_components(vertices: DataFrame, routes: DataFrame) -> DataFrame:
     """Strongly connected components labelled by their smallest id.
 
     Forward-backward colouring: colour every remaining vertex with the
@@ -165,14 +165,12 @@ def strongly_connected_components(vertices: DataFrame, routes: DataFrame, max_ro
     links = reliable_checkpoint(routes.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     remaining = reliable_checkpoint(vertices.select("id"))
     found = []
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not found or not remaining.isEmpty():
         inner = links.join(remaining.select(F.col("id").alias("src")), "src", "left_semi").join(
             remaining.select(F.col("id").alias("dst")), "dst", "left_semi"
         )
         colour = _min_label_propagation(
-            reliable_checkpoint(remaining.select("id", F.col("id").alias("label"))), inner, 1_000_000
+            reliable_checkpoint(remaining.select("id", F.col("id").alias("label"))), inner
         )
         # Backwards from each root, staying inside the root's colour.
         coloured = inner.join(colour.select(F.col("id").alias("src"), F.col("label").alias("_cs")), "src").join(
@@ -194,21 +192,19 @@ def strongly_connected_components(vertices: DataFrame, routes: DataFrame, max_ro
             frontier = step
         found.append(reached.select("id", F.col("label").alias("component")))
         remaining = reliable_checkpoint(remaining.join(reached.select("id"), "id", "left_anti"))
-    else:
-        raise RuntimeError("strongly connected components did not finish")
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
     return out
 
 
-def bfs_hops(routes: DataFrame, source: str, max_iter: int = 1_000_000) -> DataFrame:
+def bfs_hops(routes: DataFrame, source: str) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable vertex: ``id, hops``."""
     spark = routes.sparkSession
     links = reliable_checkpoint(routes.select("src", "dst").distinct())
     visited = reliable_checkpoint(spark.createDataFrame([(source, 0)], "id string, hops int"))
     frontier = visited
-    for level in range(1, max_iter):
+    for level in count(1):
         step = (
             links.join(frontier, links["src"] == frontier["id"], "left_semi")
             .select(F.col("dst").alias("id"))
@@ -221,7 +217,6 @@ def bfs_hops(routes: DataFrame, source: str, max_iter: int = 1_000_000) -> DataF
             return visited
         visited = reliable_checkpoint(visited.unionByName(step))
         frontier = step
-    raise RuntimeError("breadth-first search did not finish")
 
 
 def triangle_counts(vertices: DataFrame, routes: DataFrame) -> DataFrame:

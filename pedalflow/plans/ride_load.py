@@ -6,7 +6,8 @@ Steps:
 2. Resolve the load position (cutoff day, resume month) and the greatest
    stored ``rides_id`` in one aggregate, as literals: the plan must not
    re-read the table after rows are appended to it.
-3. Read the feed from the resume month on (older monthly files are skipped).
+3. Take every row of the given feed; a ride's own day decides, not its file.
+   The resume month tells callers which monthly files are worth fetching.
 4. Build the batch: usable rides after the cutoff, each seven-column ride
    once across all months, minus rides already stored (null equals null).
 5. Materialise the batch in the shared checkpoint folder, so the rule check,
@@ -75,7 +76,7 @@ def load_rides(
     inclusive: bool = False,
     with_report: bool = True,
 ) -> RideLoad:
-    """Load the trip ``feed`` (raw records with ``feed_month``) into ``target``.
+    """Load the trip ``feed`` (raw records) into ``target``.
 
     ``cutoff`` overrides the stored load position, to repair a stopped or
     half-written load from an earlier day; ``inclusive`` re-reads the cutoff
@@ -84,8 +85,6 @@ def load_rides(
     ensure_ride_table(spark, target)
     stored = read_rides(spark, target)
     cut, resume, max_id = load_position(stored, cutoff)
-    if "feed_month" in feed.columns:
-        feed = feed.where(F.col("feed_month") >= F.lit(resume))
     cut_col = F.lit(cut).cast("date")
 
     report = None

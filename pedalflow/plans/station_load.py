@@ -43,16 +43,22 @@ def station_problems(new_rows: DataFrame) -> DataFrame:
     return check_constraints(flagged, rules).drop("_conflict")
 
 
+def checked_station_rows(document: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new rows, materialised; raises LoadRejected if one breaks a rule."""
+    candidates = reliable_checkpoint(new_station_rows(document, stored))
+    problems = station_problems(candidates)
+    if not problems.isEmpty():
+        raise LoadRejected("new stations break the station table rules; nothing was written", problems)
+    return candidates
+
+
 def load_stations(
     spark: SparkSession, feed: DataFrame, target: str, staging: str
 ) -> StationLoad:
     """Append the new stations of the newest document in ``feed`` to ``target``."""
     ensure_station_table(spark, target)
     stored = read_stations(spark, target)
-    candidates = reliable_checkpoint(new_station_rows(newest_document(feed), stored))
-    problems = station_problems(candidates)
-    if not problems.isEmpty():
-        raise LoadRejected("new stations break the station table rules; nothing was written", problems)
+    candidates = checked_station_rows(newest_document(feed), stored)
     write_dimension_csv(to_stored_types(candidates).select(*STATION_COLUMNS), staging)
     staged = read_staged_csv(spark, staging, STATION_TABLE_SCHEMA)
     append_stations(staged, target)

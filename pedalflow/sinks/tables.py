@@ -18,10 +18,10 @@ from pedalflow.functions.timestamps import month_label
 from pedalflow.schemas import RIDE_PARTITION, RIDE_TABLE_SCHEMA, STATION_TABLE_SCHEMA
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether there is a table at ``path``; an empty one has no file to read a schema from."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        return bool(spark.read.schema(schema).parquet(path).columns)
     except AnalysisException:
         return False
 
@@ -31,7 +31,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
 
     Returns True when the table was created.
     """
-    if _exists(spark, path):
+    if _exists(spark, path, schema):
         return False
     empty = spark.createDataFrame([], schema)
     if partition is not None:
@@ -57,7 +57,7 @@ def read_rides(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.schema(STATION_TABLE_SCHEMA).parquet(path)
 
 
 def append_rides(rides: DataFrame, path: str) -> None:

@@ -22,27 +22,52 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
+from pedalflow.functions.timestamps import month_label
 from pedalflow.operators.constraints import check_constraints, ride_rules
 from pedalflow.operators.ids import dense_ids
 from pedalflow.operators.stations import station_elements
 from pedalflow.operators.trips import keep_known_start, normalize_trips, station_ids
 from pedalflow.plans.ride_load import LoadRejected
-from pedalflow.schemas import RIDE_COLUMNS, RIDE_PARTITION, STATION_FEED_SCHEMA
+from pedalflow.schemas import DEFAULT_CUTOFF, RIDE_COLUMNS, RIDE_PARTITION, STATION_FEED_SCHEMA
 from pedalflow.sinks.tables import append_rides, ensure_ride_table, read_rides
 from pedalflow.tables import reliable_checkpoint
 
-def trip_stream(spark: SparkSession, source: str, schema: T.StructType, *, files_per_batch: int = 1) -> DataFrame:
-    """Trip records arriving as Parquet files in ``source``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
+def _files(spark: SparkSession, schema: T.StructType, per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader if per_batch is None else reader.option("maxFilesPerTrigger", per_batch)
 
-def station_stream(spark: SparkSession, source: str, *, files_per_batch: int = 1) -> DataFrame:
+
+def first_cutoff(spark: SparkSession, target: str, checkpoint: str) -> dt.date:
+    """The day after which a stream loads rides, fixed at its first start.
+
+    It is the latest stored start day then, and is kept beside the stream's
+    checkpoint: the stream itself adds later days to the table, and files that
+    arrive after a restart may still hold earlier ones.
+    """
+    path = f"{checkpoint.rstrip('/')}_cutoff"
+    try:
+        return spark.read.schema("cutoff date").parquet(path).first()[0]
+    except AnalysisException:
+        latest = read_rides(spark, target).agg(F.coalesce(F.max("start_date"), F.lit(DEFAULT_CUTOFF).cast("date")).alias("cutoff"))
+        latest.write.parquet(path)
+        return spark.read.parquet(path).first()[0]
+
+
+def trip_stream(spark: SparkSession, source: str, schema: T.StructType, *, files_per_batch: int | None = None) -> DataFrame:
+    """Trip records arriving as Parquet files in ``source``; a batch takes all new files unless limited."""
+    return _files(spark, schema, files_per_batch).parquet(source)
+
+
+def station_stream(spark: SparkSession, source: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Station documents arriving as Parquet files in ``source``."""
-    return spark.readStream.schema(STATION_FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return _files(spark, STATION_FEED_SCHEMA, files_per_batch).parquet(source)
 
 
 def streamed_rides(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -107,26 +132,25 @@ def ride_load_stream(
 ):
     """Continuously append new rides to the ride table at ``target``.
 
-    The cutoff is the latest stored start day when the stream starts (or the
-    given one). Each micro-batch appends its usable rides after the cutoff that
+    The cutoff is the latest stored start day when the stream first started (or
+    the given one). Each micro-batch appends its usable rides after the cutoff that
     the table does not hold yet, numbered above the table's greatest id.
     """
     spark = trips.sparkSession
     ensure_ride_table(spark, target)
     if cutoff is None:
-        cutoff = read_rides(spark, target).agg(F.max("start_date")).first()[0] or dt.date(2018, 9, 14)
+        cutoff = first_cutoff(spark, target, checkpoint)
     cut = F.lit(cutoff).cast("date")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         rides = keep_known_start(normalize_trips(batch), stations)
         rides = rides.where(F.col("start_date") > cut).select(*RIDE_COLUMNS).distinct()
         rides = reliable_checkpoint(rides)
-        days = [r[0] for r in rides.select("start_date").distinct().collect()]
-        if not days:
+        if rides.isEmpty():
             return
         stored = read_rides(spark, target)
-        months = sorted({d.strftime("%Y-%m") for d in days})
-        same_days = stored.where(F.col(RIDE_PARTITION).isin(months) & F.col("start_date").isin(days))
+        days = rides.select(month_label("start_date").alias(RIDE_PARTITION), "start_date").distinct()
+        same_days = stored.join(days, [RIDE_PARTITION, "start_date"], "left_semi")
         new = reliable_checkpoint(rides.subtract(same_days.select(*RIDE_COLUMNS)))
         problems = check_constraints(new, ride_rules())
         if not problems.isEmpty():

@@ -49,6 +49,6 @@ def test_heavy_hitters_small_partitions(spark):
     # Many partitions with few counters each still respect the error bound.
     rows = [("a", "b")] * 500 + [(str(i), str(i + 1)) for i in range(3000)]
     edges = spark.createDataFrame(rows, "src string, dst string").repartition(16)
-    got = {(r.src, r.dst): r.count_estimate for r in approx.heavy_hitter_routes(edges, k=50, share=0.05).collect()}
+    got = {(r.src, r.dst): r.count_estimate for r in approx.heavy_hitter_routes(edges, tracked=1000, share=0.05).collect()}
     assert list(got) == [("a", "b")]
-    assert abs(got[("a", "b")] - 500) <= len(rows) / 51
+    assert abs(got[("a", "b")] - 500) <= len(rows) / 100
