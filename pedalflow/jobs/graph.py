@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.jobs.common import station_store, stored_edges
-from pedalflow.operators import approx, graph, network
+from pedalflow.operators import approx, graph
 from pedalflow.tables import reliable_checkpoint
 
 
@@ -34,13 +34,11 @@ def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataF
 
 def hops_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest rides from the busiest departure station to every reachable station."""
-    edges = stored_edges(spark, tables_dir)
-    hub = (
-        network.out_degrees(edges).orderBy(F.desc("outDegree"), F.asc("id")).select("id").first()
-    )
+    routes = reliable_checkpoint(graph.route_graph(stored_edges(spark, tables_dir)))
+    hub = routes.groupBy("src").agg(F.sum("w").alias("rides")).orderBy(F.desc("rides"), F.asc("src")).first()
     if hub is None:
-        return edges.sparkSession.createDataFrame([], "id string, hops int")
-    return graph.bfs_hops(graph.route_graph(edges), hub["id"])
+        return spark.createDataFrame([], "id string, hops int")
+    return graph.bfs_hops(routes, hub["src"])
 
 
 def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,15 +33,24 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
 
 def top_routes(edges: DataFrame, k: int = 33) -> DataFrame:
     """The k busiest day-routes over the whole history."""
-    routes = daily_route_counts(edges)
+    return rank_routes(daily_route_counts(edges), k)
+
+
+def rank_routes(routes: DataFrame, k: int) -> DataFrame:
+    """The k greatest of ``start_date, src, dst, count``."""
     order = [F.desc("count"), F.asc("start_date"), F.asc("src"), F.asc("dst")]
     return ranked(routes, order, k).select("rank", "start_date", "src", "dst", "count")
 
 
 def top_destinations(edges: DataFrame, k: int = 33) -> DataFrame:
     """The k stations with the most arrivals."""
+    return rank_destinations(in_degrees(edges), k)
+
+
+def rank_destinations(arrivals: DataFrame, k: int) -> DataFrame:
+    """The k greatest of ``id, inDegree``."""
     order = [F.desc("inDegree"), F.asc("id")]
-    return ranked(in_degrees(edges), order, k).select("rank", "id", "inDegree")
+    return ranked(arrivals, order, k).select("rank", "id", "inDegree")
 
 
 def earliest_dates(edges: DataFrame, days: int) -> DataFrame:
@@ -52,7 +61,11 @@ def earliest_dates(edges: DataFrame, days: int) -> DataFrame:
 def daily_in_degrees_head(edges: DataFrame, days: int = 16, k: int = 33) -> DataFrame:
     """Daily in-degrees on the earliest ``days`` service days, first ``k`` rows."""
     dates = F.broadcast(earliest_dates(edges, days))
-    daily = daily_in_degrees(edges, dates)
+    return rank_days(daily_in_degrees(edges, dates), k)
+
+
+def rank_days(daily: DataFrame, k: int) -> DataFrame:
+    """The first k of ``id, inDegree, start_date`` by day and id."""
     order = [F.asc("start_date"), F.asc("id")]
     return ranked(daily, order, k).select("rank", "id", "inDegree", "start_date")
 

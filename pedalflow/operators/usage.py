@@ -163,39 +163,32 @@ def weekday_hour_profile(rides: DataFrame) -> DataFrame:
 
 
 def monthly_usage(rides: DataFrame) -> DataFrame:
-    """Monthly volume, unreturned bikes, distinct routes, ride time and active stations."""
-    month = F.date_format("start_date", "yyyy-MM").alias("month")
-    totals = rides.groupBy(month).agg(
+    """Monthly volume, unreturned bikes, distinct routes, ride time and active stations.
+
+    The rides are read and grouped once, by month and route; stations and
+    months are summed up from those rows.
+    """
+    by_route = rides.groupBy(
+        F.date_format("start_date", "yyyy-MM").alias("month"), "start_station_id", "end_station_id"
+    ).agg(
         F.count(F.lit(1)).alias("rides"),
-        F.count("end_station_id").alias("edges"),
         F.count(F.when(F.col("ended_at").isNull(), F.lit(1))).alias("unreturned"),
-        F.coalesce(F.sum("duration"), F.lit(0)).alias("total_duration"),
-    )
-    routes = (
-        rides.where(F.col("end_station_id").isNotNull())
-        .select(month, "start_station_id", "end_station_id")
-        .distinct()
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("distinct_routes"))
-    )
-    active = (
-        rides.select(month, "start_station_id")
-        .distinct()
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("active_stations"))
+        F.sum("duration").alias("total_duration"),
     )
-    return (
-        totals.join(routes, "month", "left")
-        .join(active, "month", "left")
-        .select(
-            "month",
-            "rides",
-            "edges",
-            "unreturned",
-            F.coalesce("distinct_routes", F.lit(0)).alias("distinct_routes"),
-            "total_duration",
-            "active_stations",
-        )
+    by_station = by_route.groupBy("month", "start_station_id").agg(
+        F.sum("rides").alias("rides"),
+        F.coalesce(F.sum(F.when(F.col("end_station_id").isNotNull(), F.col("rides"))), F.lit(0)).alias("edges"),
+        F.sum("unreturned").alias("unreturned"),
+        F.count("end_station_id").alias("distinct_routes"),
+        F.sum("total_duration").alias("total_duration"),
+    )
+    return by_station.groupBy("month").agg(
+        F.sum("rides").alias("rides"),
+        F.sum("edges").alias("edges"),
+        F.sum("unreturned").alias("unreturned"),
+        F.sum("distinct_routes").alias("distinct_routes"),
+        F.coalesce(F.sum("total_duration"), F.lit(0)).alias("total_duration"),
+        F.count(F.lit(1)).alias("active_stations"),
     )
 
 

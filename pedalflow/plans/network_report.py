@@ -1,8 +1,8 @@
 """The station network report: three results over the stored tables.
 
 Busiest day-routes, busiest destinations, and daily arrivals on the earliest
-service days. Each is a top-k over a pre-aggregated table, so the report is
-three small ``TakeOrderedAndProject`` results over shared edge scans.
+service days. The rides are read once, into counts per day and route; each
+result is a small top-k over those counts.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.operators.network import graph_edges, graph_snapshot, graph_vertices
-from pedalflow.operators.ranking import daily_in_degrees_head, top_destinations, top_routes
+from pedalflow.operators.network import daily_route_counts, graph_edges, graph_snapshot, graph_vertices
+from pedalflow.operators.ranking import earliest_dates, rank_days, rank_destinations, rank_routes
+from pedalflow.tables import reliable_checkpoint
 
 
 class NetworkReport(NamedTuple):
@@ -28,10 +29,13 @@ def network_report(
     """Compute the three report tables from stored stations and rides."""
     # The report ranks edges only; the vertices define the graph's id space.
     _, edges = graph_snapshot(graph_vertices(stations), graph_edges(rides))
+    routes = reliable_checkpoint(daily_route_counts(edges))
+    arrivals = F.sum("count").alias("inDegree")
+    first_days = routes.join(F.broadcast(earliest_dates(routes, days)), "start_date", "left_semi")
     return NetworkReport(
-        top_routes(edges, k),
-        top_destinations(edges, k),
-        daily_in_degrees_head(edges, days=days, k=k),
+        rank_routes(routes, k),
+        rank_destinations(routes.groupBy(F.col("dst").alias("id")).agg(arrivals), k),
+        rank_days(first_days.groupBy(F.col("dst").alias("id"), "start_date").agg(arrivals), k),
     )
 
 

@@ -2,9 +2,12 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
+from pedalflow.jobs.common import stored_edges
+from pedalflow.jobs.graph import hops_from_hub
 from pedalflow.operators import graph
 
 # A small directed multigraph with a cycle, a chain, a self-loop, parallel
@@ -122,3 +125,10 @@ def test_label_propagation_separates_components(frames):
     assert set(got) == set(_vertices())
     assert got["8"] == "8"
     assert {got["6"], got["7"], got["99"]}.isdisjoint({got["1"], got["2"], got["3"]})
+
+
+def test_hops_start_at_the_busiest_departure_station(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    departures = Counter(r.src for r in stored_edges(spark, tables).select("src").collect())
+    hub = min(departures, key=lambda s: (-departures[s], s))
+    assert [r.id for r in hops_from_hub(spark, tables).where("hops = 0").collect()] == [hub]

@@ -46,3 +46,11 @@ def test_hot_paths_stay_in_the_jvm(spark, data_root):
         plan = _plan(df)
         for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert python_node not in plan
+
+
+def test_monthly_usage_reads_the_rides_once(spark, data_root):
+    assert _plan(network.monthly_usage(spark, f"{data_root}/sf0.001")).count(") Scan parquet") == 1
+
+
+def test_network_report_does_not_read_the_rides_again(spark, data_root):
+    assert "Scan parquet" not in _plan(network.network_report(spark, f"{data_root}/sf0.001"))
