@@ -11,11 +11,12 @@ percent or more; linked documents form groups, and one of each group stays.
    likely than the chosen miss probability.
 4. What survives is confirmed on the full sets.
 
-A bucket's sets are not paired all with all. First each is compared with the
-bucket's smallest id, and groups found so need no more pairs inside. Only in
-buckets that still hold several groups, the sets outside the largest group are
-compared with all others, a block of signatures against a block. Just the
-pairs that may be similar become rows, and no link between groups is missed.
+A bucket's sets are not paired all with all. First each set is compared with
+one other only: of the smallest ids of its buckets, the one it shares most
+buckets with. Groups found so need no more pairs inside. Only in buckets that
+still hold several groups, the sets outside the largest group are compared
+with all others, a block of signatures against a block. Just the pairs that
+may be similar become rows, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.text import mix, shingle_sets, text_chunks
@@ -151,13 +152,17 @@ def likely_between_groups(members: DataFrame) -> DataFrame:
     """Pairs of different groups that may be similar, from buckets with several groups.
 
     ``members`` has ``bucket, doc_id, component, signature``, the bucket's
-    ``size`` and ``outside``, true for those not in its largest group. Each of
-    these is compared with the whole bucket, in blocks.
+    ``size`` and its ``largest`` group, which has ``most`` members. All others
+    are compared with the whole bucket, in blocks.
     """
     limits = least_matches()
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK)).cast("int")
-    packed = lambda rows, name: rows.groupBy("bucket", block.alias(f"{name}_block")).agg(F.collect_list(F.struct("doc_id", "component", "signature")).alias(name))
-    blocks = packed(members.where("outside"), "a").join(packed(members, "b"), "bucket").select("a", "b")
+
+    def packed(rows: DataFrame, size: Column, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id"), F.ceil(size / BLOCK)).cast("int")
+        return rows.groupBy("bucket", block.alias(f"{name}_block")).agg(F.collect_list(F.struct("doc_id", "component", "signature")).alias(name))
+
+    outside = packed(members.where("component != largest"), F.col("size") - F.col("most"), "a")
+    blocks = outside.join(packed(members, F.col("size"), "b"), "bucket").select("a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
@@ -221,15 +226,16 @@ def grouped(docs: DataFrame, single: DataFrame) -> DataFrame:
     signature = single.select("doc_id", "signature")
     confirm = lambda pairs: reliable_checkpoint(confirmed(both_sides(reliable_checkpoint(pairs.distinct()), values, "members")))
 
-    first = members.where("doc_id != least").select(F.col("least").alias("src"), F.col("doc_id").alias("dst")).distinct()
+    shares = members.where("doc_id != least").groupBy("doc_id", "least").agg(F.count(F.lit(1)).alias("n"))
+    first = shares.groupBy(F.col("doc_id").alias("dst")).agg(F.max_by("least", F.struct("n", -F.col("least"))).alias("src"))
     links = confirm(likely(both_sides(first, signature, "signature")))
     groups = component_labels(links).withColumnRenamed("id", "doc_id")
     named = reliable_checkpoint(members.join(groups, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
-    largest = sizes.agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("groups"))
-    # Two sets of which one is the smallest id have been compared.
-    mixed = named.join(reliable_checkpoint(largest.where("groups > 1 and size > 2").drop("groups")), "bucket").join(signature, "doc_id")
-    more = confirm(likely_between_groups(reliable_checkpoint(mixed.withColumn("outside", F.col("component") != F.col("largest")))))
+    top = F.max(F.struct("n", "component"))
+    largest = sizes.agg(top["component"].alias("largest"), top["n"].alias("most"), F.sum("n").alias("size")).where("size > most")
+    mixed = named.join(reliable_checkpoint(largest), "bucket").join(signature, "doc_id")
+    more = confirm(likely_between_groups(reliable_checkpoint(mixed)))
     return component_labels(links.unionByName(more))
 
 
