@@ -38,8 +38,8 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_VALUES = 40, 5
 #: Signature values compared before each decision.
 BATCH = 40
-#: Signatures compared with as many others at once.
-BLOCK = 256
+#: Sets compared with as many others at once; a long set counts once more for each LONG_SET shingles.
+BLOCK, LONG_SET = 256, 4096
 #: A pair is dropped if the chance that it is similar enough falls below this.
 MISS = 1e-6
 
@@ -92,8 +92,8 @@ def described(docs: DataFrame) -> DataFrame:
             keys, signature, bands = iter(()), iter(()), iter(())
             if filled:
                 keys = iter([np.array([mix(s).sum(), np.bitwise_xor.reduce(mix(s + np.uint64(1)))]).tobytes() for s in filled])
-                found = signatures(filled)
-                signature, bands = iter([x.astype(np.uint8).tobytes() for x in found]), iter(band_keys(found))
+                found = signatures(filled).astype(np.uint8)
+                signature, bands = iter([x.tobytes() for x in found]), iter(band_keys(found))
             row = lambda values, kind: pa.array([next(values) if len(s) else None for s in sets], kind)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), row(keys, pa.binary()), row(signature, pa.binary()), row(bands, pa.list_(pa.int64()))],
@@ -148,48 +148,67 @@ def likely(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "src long, dst long")
 
 
-def likely_between_groups(members: DataFrame) -> DataFrame:
-    """Pairs of different groups that may be similar, from buckets with several groups.
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets are similar enough."""
+    short, long = sorted((len(a), len(b)))
+    if 100 * short < SIMILAR_PERCENT * long:
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= SIMILAR_PERCENT * (short + long - common)
 
-    ``members`` has ``bucket, doc_id, component, signature``, the bucket's
-    ``size`` and its ``largest`` group, which has ``most`` members. All others
-    are compared with the whole bucket, in blocks.
+
+def confirmed(pairs: DataFrame) -> DataFrame:
+    """Pairs whose full sets ``a, b`` are similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [similar(*(np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in pair)) for pair in zip(batch["a"], batch["b"])]
+            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.mapInArrow(run, "src long, dst long")
+
+
+def links_between_groups(members: DataFrame) -> DataFrame:
+    """Similar pairs of different groups, ``src, dst``, from buckets with several groups.
+
+    ``members`` has ``bucket, doc_id, component, signature, members``, the
+    bucket's ``size`` and its ``largest`` group, which makes up ``most`` of it.
+    All others are compared with the whole bucket, in blocks.
     """
     limits = least_matches()
+    fields = ["doc_id", "component", "signature", "members"]
 
     def packed(rows: DataFrame, size: Column, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("doc_id"), F.ceil(size / BLOCK)).cast("int")
-        return rows.groupBy("bucket", block.alias(f"{name}_block")).agg(F.collect_list(F.struct("doc_id", "component", "signature")).alias(name))
+        return rows.groupBy("bucket", block.alias(f"{name}_block")).agg(F.collect_list(F.struct(*fields)).alias(name))
 
     outside = packed(members.where("component != largest"), F.col("size") - F.col("most"), "a")
-    blocks = outside.join(packed(members, F.col("size"), "b"), "bucket").select("a", "b")
+    blocks = outside.join(packed(members, F.col("size"), "b"), "bucket").select("bucket", "a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
         for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                ids, groups, values = zip(*((np.array(x.values.field(0)), np.array(x.values.field(1)), unpacked(x.values.field(2).to_pylist())) for x in (a, b)))
-                left, right = np.nonzero(groups[0][:, None] != groups[1][None, :])
-                alive = surviving(values[0][left], values[1][right], limits) if len(left) else left
-                one, other = ids[0][left[alive]], ids[1][right[alive]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], schema=schema)
-
-    return blocks.mapInArrow(run, "src long, dst long")
-
-
-def confirmed(pairs: DataFrame) -> DataFrame:
-    """Pairs whose full sets ``a, b`` are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["a"], batch["b"]):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common))
-            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.mapInArrow(run, "src long, dst long")
+            for bucket, a, b in zip(batch["bucket"].to_pylist(), batch["a"], batch["b"]):
+                (ids, groups, values, sets), (other_ids, other_groups, other_values, other_sets) = (
+                    (np.array(x.values.field(0)), np.array(x.values.field(1)), unpacked(x.values.field(2).to_pylist()), x.values.field(3)) for x in (a, b)
+                )
+                left, right = np.nonzero(groups[:, None] != other_groups[None, :])
+                if not len(left):
+                    continue
+                alive = surviving(values[left], other_values[right], limits)
+                left, right = left[alive], right[alive]
+                keys, other_keys = band_keys(values), band_keys(other_values)
+                found = []
+                for i, j in zip(left.tolist(), right.tolist()):
+                    if keys[i, np.argmax(keys[i] == other_keys[j])] == bucket and similar(
+                        *(np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (sets[i], other_sets[j]))
+                    ):
+                        found.append((ids[i], other_ids[j]))
+                if found:
+                    one, other = np.array(found).T
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], schema=schema)
+
+    return blocks.mapInArrow(run, "src long, dst long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -203,7 +222,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = reliable_checkpoint(described(docs))
     sets = reliable_checkpoint(rows.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
     single = rows.join(sets.select("doc_id").distinct(), "doc_id", "left_semi").where("set_key is not null").dropDuplicates(["doc_id"])
-    groups = grouped(docs, reliable_checkpoint(single.select("doc_id", "signature", "bands")))
+    weight = (1 + F.floor(F.col("n_shingles") / LONG_SET)).cast("int").alias("weight")
+    groups = grouped(docs, reliable_checkpoint(single.select("doc_id", "signature", "bands", weight)))
     known = reliable_checkpoint(
         sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id"))
     )
@@ -218,24 +238,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def grouped(docs: DataFrame, single: DataFrame) -> DataFrame:
     """``id, component`` of all linked documents among ``single``, of which no two have the same set."""
-    keys = single.select(F.explode("bands").alias("bucket"), "doc_id")
+    keys = single.select(F.explode("bands").alias("bucket"), "doc_id", "weight")
     shared = keys.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     members = reliable_checkpoint(keys.join(reliable_checkpoint(shared.select("bucket", "least")), "bucket"))
     involved = members.select("doc_id").distinct()
     values = reliable_checkpoint(full_sets(docs.join(involved, "doc_id", "left_semi")))
     signature = single.select("doc_id", "signature")
-    confirm = lambda pairs: reliable_checkpoint(confirmed(both_sides(reliable_checkpoint(pairs.distinct()), values, "members")))
 
     shares = members.where("doc_id != least").groupBy("doc_id", "least").agg(F.count(F.lit(1)).alias("n"))
     first = shares.groupBy(F.col("doc_id").alias("dst")).agg(F.max_by("least", F.struct("n", -F.col("least"))).alias("src"))
-    links = confirm(likely(both_sides(first, signature, "signature")))
+    pairs = reliable_checkpoint(likely(both_sides(first, signature, "signature")))
+    links = reliable_checkpoint(confirmed(both_sides(pairs, values, "members")))
     groups = component_labels(links).withColumnRenamed("id", "doc_id")
-    named = reliable_checkpoint(members.join(groups, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    sizes = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+    named = reliable_checkpoint(members.join(groups, "doc_id", "left").select("bucket", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component")))
+    sizes = named.groupBy("bucket", "component").agg(F.sum("weight").alias("n")).groupBy("bucket")
     top = F.max(F.struct("n", "component"))
     largest = sizes.agg(top["component"].alias("largest"), top["n"].alias("most"), F.sum("n").alias("size")).where("size > most")
-    mixed = named.join(reliable_checkpoint(largest), "bucket").join(signature, "doc_id")
-    more = confirm(likely_between_groups(reliable_checkpoint(mixed)))
+    mixed = reliable_checkpoint(named.join(largest, "bucket"))
+    more = reliable_checkpoint(links_between_groups(mixed.join(signature, "doc_id").join(values, "doc_id")))
     return component_labels(links.unionByName(more))
 
 
