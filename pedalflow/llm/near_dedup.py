@@ -168,47 +168,68 @@ def confirmed(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "src long, dst long")
 
 
-def links_between_groups(members: DataFrame) -> DataFrame:
-    """Similar pairs of different groups, ``src, dst``, from buckets with several groups.
+def blocks(members: DataFrame, *fields: str) -> DataFrame:
+    """``bucket, a, b``: every block of a bucket's sets outside its largest group, with every block of the bucket.
 
-    ``members`` has ``bucket, doc_id, component, signature, members``, the
-    bucket's ``size`` and its ``largest`` group, which makes up ``most`` of it.
-    All others are compared with the whole bucket, in blocks.
+    ``members`` has ``bucket, doc_id, component, signature``, the bucket's
+    ``size`` and its ``largest`` group, which makes up ``most`` of it.
     """
-    limits = least_matches()
-    fields = ["doc_id", "component", "signature", "members"]
+    outside = F.col("component") != F.col("largest")
+    row = F.struct("doc_id", "component", "signature", outside.alias("outside"), *fields)
 
     def packed(rows: DataFrame, size: Column, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("doc_id"), F.ceil(size / BLOCK)).cast("int")
-        return rows.groupBy("bucket", block.alias(f"{name}_block")).agg(F.collect_list(F.struct(*fields)).alias(name))
+        return rows.groupBy("bucket", block.alias(f"{name}_block")).agg(F.collect_list(row).alias(name))
+
+    few = packed(members.where(outside), F.col("size") - F.col("most"), "a")
+    return few.join(packed(members, F.col("size"), "b"), "bucket").select("bucket", "a", "b")
+
+
+def meeting(bucket: int, a: pa.StructArray, b: pa.StructArray, limits: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in two blocks of the pairs to verify: of different groups, maybe similar, and in no earlier bucket together."""
+    (ids, groups, values, _), (other_ids, other_groups, other_values, outside) = (
+        (np.array(x.field(0)), np.array(x.field(1)), unpacked(x.field(2).to_pylist()), np.array(x.field(3))) for x in (a, b)
+    )
+    # Two sets outside the largest group meet twice; one time is enough.
+    left, right = np.nonzero((groups[:, None] != other_groups) & ~(outside & (ids[:, None] > other_ids)))
+    if len(left):
+        alive = surviving(values[left], other_values[right], limits)
+        left, right = left[alive], right[alive]
+    keys, other_keys = band_keys(values)[left], band_keys(other_values)[right]
+    first = np.argmax(keys == other_keys, axis=1)
+    here = keys[np.arange(len(left)), first] == bucket
+    return left[here], right[here]
+
+
+def to_verify(members: DataFrame) -> DataFrame:
+    """``bucket, doc_id`` of all sets that have a pair to verify in the bucket."""
+    limits = least_matches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, a, b in zip(batch["bucket"].to_pylist(), batch["a"], batch["b"]):
+                left, right = meeting(bucket, a.values, b.values, limits)
+                ids = np.union1d(np.array(a.values.field(0))[left], np.array(b.values.field(0))[right])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), bucket)), pa.array(ids)], ["bucket", "doc_id"])
+
+    return blocks(members).mapInArrow(run, "bucket long, doc_id long").distinct()
 
-    outside = packed(members.where("component != largest"), F.col("size") - F.col("most"), "a")
-    blocks = outside.join(packed(members, F.col("size"), "b"), "bucket").select("bucket", "a", "b")
+
+def links_between_groups(members: DataFrame) -> DataFrame:
+    """Similar pairs of different groups, ``src, dst``; ``members`` also has the full sets, as ``members``."""
+    limits = least_matches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
         for batch in batches:
             for bucket, a, b in zip(batch["bucket"].to_pylist(), batch["a"], batch["b"]):
-                (ids, groups, values, sets), (other_ids, other_groups, other_values, other_sets) = (
-                    (np.array(x.values.field(0)), np.array(x.values.field(1)), unpacked(x.values.field(2).to_pylist()), x.values.field(3)) for x in (a, b)
-                )
-                left, right = np.nonzero(groups[:, None] != other_groups[None, :])
-                if not len(left):
-                    continue
-                alive = surviving(values[left], other_values[right], limits)
-                left, right = left[alive], right[alive]
-                keys, other_keys = band_keys(values), band_keys(other_values)
-                found = []
-                for i, j in zip(left.tolist(), right.tolist()):
-                    if keys[i, np.argmax(keys[i] == other_keys[j])] == bucket and similar(
-                        *(np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (sets[i], other_sets[j]))
-                    ):
-                        found.append((ids[i], other_ids[j]))
-                if found:
-                    one, other = np.array(found).T
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], schema=schema)
-
-    return blocks.mapInArrow(run, "src long, dst long").distinct()
+                sets, other_sets = ([np.frombuffer(m.as_buffer(), dtype=np.uint64) for m in x.values.field(4)] for x in (a, b))
+                pairs = zip(*(x.tolist() for x in meeting(bucket, a.values, b.values, limits)))
+                found = [(i, j) for i, j in pairs if similar(sets[i], other_sets[j])]
+                left, right = np.array(found, np.int64).reshape(-1, 2).T
+                ends = [pa.array(np.array(x.values.field(0))[at]) for x, at in ((a, left), (b, right))]
+                yield pa.RecordBatch.from_arrays(ends, ["src", "dst"])
+
+    return blocks(members, "members").mapInArrow(run, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -255,7 +276,9 @@ def grouped(docs: DataFrame, single: DataFrame) -> DataFrame:
     top = F.max(F.struct("n", "component"))
     largest = sizes.agg(top["component"].alias("largest"), top["n"].alias("most"), F.sum("n").alias("size")).where("size > most")
     mixed = reliable_checkpoint(named.join(largest, "bucket"))
-    more = reliable_checkpoint(links_between_groups(mixed.join(signature, "doc_id").join(values, "doc_id")))
+    needed = reliable_checkpoint(to_verify(mixed.join(signature, "doc_id")))
+    verify = mixed.join(needed, ["bucket", "doc_id"], "left_semi").join(signature, "doc_id").join(values, "doc_id")
+    more = reliable_checkpoint(links_between_groups(verify))
     return component_labels(links.unionByName(more))
 
 
