@@ -10,11 +10,14 @@ have a partner. One edited word leaves either the first or the last words of a
 line as they are; lines that share neither with any other line are done.
 
 A key's group is never paired all with all, and everything is expressed in
-Spark's own functions. A line's words are what single blanks separate.
+Spark's own functions. Lines are compared by their words, so indentation and the
+width of gaps make no difference.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +31,18 @@ EDIT_WORDS = 10
 _LOW = (1 << 31) - 1
 
 
+def split_lines() -> Column:
+    """The lines of ``text``, each gap between words as one blank; a line may have one more at either end."""
+    wide = reduce(Column.__or__, (F.contains("text", F.lit(gap)) for gap in ("  ", "\t", "\v", "\f", "\r")))
+    return F.split(F.when(wide, F.regexp_replace("text", r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(F.col("text")), "\n")
+
+
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line, hash, n`` of every line; ``n`` is its number of words."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """``doc_id, line_no, line, hash, n`` of every line: its words with single blanks between, and their number ``n``."""
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(split_lines()).alias("line_no", "line"))
+    lines = lines.withColumn("line", F.trim("line"))
     blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
-    return lines.select("*", F.xxhash64("line").alias("hash"), (blanks + 1).alias("n"))
+    return lines.select("*", F.xxhash64("line").alias("hash"), F.when(F.col("line") == "", 0).otherwise(blanks + 1).alias("n"))
 
 
 def end_keys(lines: DataFrame) -> DataFrame:
@@ -64,12 +74,12 @@ def candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     found = keys.join(reliable_checkpoint(shared.select("key")), "key")
     places = found.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
     by_doc = places.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line_no", "hash")).alias("wanted"))
-    texts = docs.select("doc_id", "text").join(by_doc, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), "wanted")
+    texts = docs.select("doc_id", "text").join(by_doc, "doc_id").select("doc_id", split_lines().alias("lines"), "wanted")
     one = texts.select("doc_id", "lines", F.explode("wanted").alias("w"))
     return one.select(
         F.col("w.hash").alias("hash"),
         F.struct("doc_id", F.col("w.line_no").alias("line_no")).alias("at"),
-        F.split(F.get("lines", F.col("w.line_no")), " ").alias("words"),
+        F.split(F.trim(F.get("lines", F.col("w.line_no"))), " ").alias("words"),
     ).dropDuplicates(["hash"])
 
 
@@ -136,8 +146,8 @@ def near_earlier(lines: DataFrame) -> DataFrame:
 def line_verdicts(docs: DataFrame) -> DataFrame:
     """``doc_id, dropped``: for each line of a document, in order, whether it goes.
 
-    A line goes if an earlier one, by ``doc_id`` and place in the text, is equal
-    or, from ten words on, differs by one word; whether that earlier line stays
+    A line goes if an earlier one, by ``doc_id`` and place in the text, has the same
+    words or, from ten words on, differs by one word; whether that earlier line stays
     itself makes no difference. Lines under three words stay. Documents
     without a ``doc_id`` or text aren't listed; equal rows count once.
     """
