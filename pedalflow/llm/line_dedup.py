@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from pedalflow.tables import reliable_checkpoint
 
-#: Shorter lines are left alone.
-MIN_WORDS = 3
+#: Lines with fewer words and fewer characters than this are left alone. Scripts
+#: without blanks, links and encoded data have long lines of one word.
+MIN_WORDS, MIN_CHARS = 3, 20
 #: From this length on, one word may differ.
 EDIT_WORDS = 10
 
@@ -148,15 +149,15 @@ def line_verdicts(docs: DataFrame) -> DataFrame:
 
     A line goes if an earlier one, by ``doc_id`` and place in the text, has the same
     words or, from ten words on, differs by one word; whether that earlier line stays
-    itself makes no difference. Lines under three words stay. Documents
-    without a ``doc_id`` or text aren't listed; equal rows count once.
+    itself makes no difference. Lines under three words and 20 characters stay.
+    Documents without a ``doc_id`` or text aren't listed; equal rows count once.
     """
     lines = text_lines(docs)
-    long_enough = lines.where(F.col("n") >= MIN_WORDS)
+    long_enough = lines.where((F.col("n") >= MIN_WORDS) | (F.char_length("line") >= MIN_CHARS))
     copies = long_enough.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = near_earlier(candidates(docs, long_enough)).withColumn("near", F.lit(True))
     known = reliable_checkpoint(copies.drop("n").join(near, "hash", "full"))
-    goes = (F.col("n") >= MIN_WORDS) & (F.coalesce("near", F.lit(False)) | F.coalesce(F.struct("doc_id", "line_no") > F.col("first"), F.lit(False)))
+    goes = F.coalesce("near", F.lit(False)) | F.coalesce(F.struct("doc_id", "line_no") > F.col("first"), F.lit(False))
     judged = lines.drop("line").join(known, "hash", "left").select("doc_id", F.struct("line_no", goes.alias("goes")).alias("line"))
     listed = judged.groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("lines"))
     # Equal rows list every line several times.
