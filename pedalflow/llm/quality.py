@@ -84,8 +84,9 @@ def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[floa
         return 1.0, 0.0, False
     ratio = len(compressor.compress(text)) / len(text)
     low, high = next((a, b) for least, a, b in reversed(LENGTH_LIMITS) if len(text) >= least)
-    whole = range(0, len(text) - CHUNK + 1, CHUNK)
-    shares = [len(compressor.compress(text[i : i + CHUNK])) / CHUNK for i in whole] if len(text) > CHUNK else []
+    # The last chunk ends with the text and may overlap the one before it.
+    starts = [min(i, len(text) - CHUNK) for i in range(0, len(text), CHUNK)] if len(text) > CHUNK else []
+    shares = [len(compressor.compress(text[i : i + CHUNK])) / CHUNK for i in starts]
     bad = sum(not CHUNK_LIMITS[0] <= x <= CHUNK_LIMITS[1] for x in shares) / max(1, len(shares))
     return ratio, bad, low <= ratio <= high and bad <= BAD_CHUNKS
 
