@@ -1,7 +1,7 @@
 """Reading the published JSON files.
 
-Trip files are JSON Lines, one file per month at ``.../yyyy/MM.json``. They
-are read in one scan over all months with a declared schema (never
+Trip files are JSON Lines, one file per month at ``.../yyyy/MM.json``, or for
+large months any number of files in ``.../year=yyyy/month=MM/``. They are read in one scan over all months with a declared schema (never
 inferred), in permissive mode: a malformed line becomes one row of nulls
 instead of failing the job. The month comes from each row's file path via the
 ``_metadata`` column. Station documents are indented JSON, one document per
@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from pedalflow.schemas import STATION_FEED_SCHEMA, TRIP_FEED_SCHEMA
 
-# File paths of monthly trip files end in yyyy/MM.json.
-MONTH_FILE_PATTERN = r"(\d{4})/(\d{2})\.json$"
+# File paths of monthly trip files end in yyyy/MM.json or year=yyyy/month=MM/<any name>.
+MONTH_FILE_PATTERN = r"(\d{4})/(?:month=)?(\d{2})(?:\.json|(?<=/month=\d\d)/[^/]+)$"
 
 
 def schema_from_json_file(spark: SparkSession, path: str) -> T.StructType:
