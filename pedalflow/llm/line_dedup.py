@@ -32,6 +32,11 @@ EDIT_WORDS = 10
 _LOW = (1 << 31) - 1
 
 
+def text_hash() -> Column:
+    """Tells apart different texts that share a ``doc_id``."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def split_lines() -> Column:
     """The lines of ``text``, each gap between words as one blank; a line may have one more at either end."""
     wide = reduce(Column.__or__, (F.contains("text", F.lit(gap)) for gap in ("  ", "\t", "\v", "\f", "\r")))
@@ -39,15 +44,15 @@ def split_lines() -> Column:
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line, hash, n`` of every line: its words with single blanks between, and their number ``n``."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(split_lines()).alias("line_no", "line"))
+    """``doc_id, text_hash, line_no, line, hash, n`` of every line: its words with single blanks between, and their number ``n``."""
+    lines = docs.where("doc_id is not null").select("doc_id", text_hash(), F.posexplode(split_lines()).alias("line_no", "line"))
     lines = lines.withColumn("line", F.trim("line"))
     blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     return lines.select("*", F.xxhash64("line").alias("hash"), F.when(F.col("line") == "", 0).otherwise(blanks + 1).alias("n"))
 
 
 def end_keys(lines: DataFrame) -> DataFrame:
-    """Keys of each longer line's first and last words: ``key, hash, doc_id, line_no``.
+    """Keys of each longer line's first and last words: ``key, hash, doc_id, text_hash, line_no``.
 
     Their number m is a power of two of at most half the line's words, so that
     a line and the same with one word more nearly always have the same m. At a
@@ -62,24 +67,24 @@ def end_keys(lines: DataFrame) -> DataFrame:
     ]
     now, before = ends((F.col("m"), "m")), ends(((F.col("m") / 2).cast("int"), "cast(m / 2 as int)"))
     keys = F.when(F.col("n") == 2 * F.col("m"), F.array(*now, *before)).otherwise(F.array(*now))
-    return sized.select(F.explode(keys).alias("key"), "hash", "doc_id", "line_no")
+    return sized.select(F.explode(keys).alias("key"), "hash", "doc_id", "text_hash", "line_no")
 
 
 def candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Longer lines whose first or last words another line has too, each once, at its first place.
 
-    Returns ``hash, at, words``, where ``at`` is the place ``doc_id, line_no``.
+    Returns ``hash, at, words``, where ``at`` is the place ``doc_id, text_hash, line_no``.
     """
     keys = end_keys(lines)
     shared = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
     found = keys.join(reliable_checkpoint(shared.select("key")), "key")
-    places = found.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-    by_doc = places.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line_no", "hash")).alias("wanted"))
-    texts = docs.select("doc_id", "text").join(by_doc, "doc_id").select("doc_id", split_lines().alias("lines"), "wanted")
-    one = texts.select("doc_id", "lines", F.explode("wanted").alias("w"))
+    places = found.groupBy("hash").agg(F.min(F.struct("doc_id", "text_hash", "line_no")).alias("at"))
+    by_doc = places.groupBy("at.doc_id", "at.text_hash").agg(F.collect_list(F.struct("at.line_no", "hash")).alias("wanted"))
+    texts = docs.select("doc_id", text_hash(), "text").join(by_doc, ["doc_id", "text_hash"]).select("doc_id", "text_hash", split_lines().alias("lines"), "wanted")
+    one = texts.select("doc_id", "text_hash", "lines", F.explode("wanted").alias("w"))
     return one.select(
         F.col("w.hash").alias("hash"),
-        F.struct("doc_id", F.col("w.line_no").alias("line_no")).alias("at"),
+        F.struct("doc_id", "text_hash", F.col("w.line_no").alias("line_no")).alias("at"),
         F.split(F.trim(F.get("lines", F.col("w.line_no"))), " ").alias("words"),
     ).dropDuplicates(["hash"])
 
@@ -145,24 +150,27 @@ def near_earlier(lines: DataFrame) -> DataFrame:
 
 
 def line_verdicts(docs: DataFrame) -> DataFrame:
-    """``doc_id, dropped``: for each line of a document, in order, whether it goes.
+    """``doc_id, text_hash, dropped``: for each line of a document, in order, whether it goes.
 
     A line goes if an earlier one, by ``doc_id`` and place in the text, has the same
     words or, from ten words on, differs by one word; whether that earlier line stays
     itself makes no difference. Lines under three words and 20 characters stay.
     Documents without a ``doc_id`` or text aren't listed; equal rows count once.
+    Different texts with the same ``doc_id`` are documents of their own, in the
+    order of ``text_hash``.
     """
     lines = text_lines(docs)
     long_enough = lines.where((F.col("n") >= MIN_WORDS) | (F.char_length("line") >= MIN_CHARS))
-    copies = long_enough.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    place = F.struct("doc_id", "text_hash", "line_no")
+    copies = long_enough.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = near_earlier(candidates(docs, long_enough)).withColumn("near", F.lit(True))
     known = reliable_checkpoint(copies.drop("n").join(near, "hash", "full"))
-    goes = F.coalesce("near", F.lit(False)) | F.coalesce(F.struct("doc_id", "line_no") > F.col("first"), F.lit(False))
-    judged = lines.drop("line").join(known, "hash", "left").select("doc_id", F.struct("line_no", goes.alias("goes")).alias("line"))
-    listed = judged.groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("lines"))
+    goes = F.coalesce("near", F.lit(False)) | F.coalesce(place > F.col("first"), F.lit(False))
+    judged = lines.drop("line").join(known, "hash", "left").select("doc_id", "text_hash", F.struct("line_no", goes.alias("goes")).alias("line"))
+    listed = judged.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list("line")).alias("lines"))
     # Equal rows list every line several times.
     once = F.when(F.element_at("lines", -1)["line_no"] + 1 < F.size("lines"), F.array_distinct("lines")).otherwise(F.col("lines"))
-    return listed.select("doc_id", F.transform(once, lambda x: x["goes"]).alias("dropped"))
+    return listed.select("doc_id", "text_hash", F.transform(once, lambda x: x["goes"]).alias("dropped"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -172,7 +180,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     which every line with a word goes, such as a later copy of another, goes
     altogether; documents that had no text stay.
     """
-    judged = docs.join(line_verdicts(docs), "doc_id", "left")
+    judged = docs.select("*", text_hash()).join(line_verdicts(docs), ["doc_id", "text_hash"], "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.get("dropped", i)), "\n")
     loses = F.coalesce(F.exists("dropped", lambda x: x), F.lit(False))
     out = judged.withColumn("loses", loses).withColumn("text", F.when(F.col("loses"), kept).otherwise(F.col("text")))
