@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm import bpe, fingerprints, language_id, line_dedup, mixing, near_dedup, quality, secret_scan, substring_dedup
+from pedalflow.llm import (
+    bpe, clustering, fingerprints, language_id, line_dedup, mixing, near_dedup, packing, quality, secret_scan, substring_dedup, vector_codes,
+)
 from pedalflow.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -69,3 +71,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near-duplicate documents and keep the first of each group."""
     return near_dedup.near_duplicates(documents(spark, tables_dir))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put every embedding into one of eight clusters."""
+    return clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes and measure what is lost."""
+    return vector_codes.code_errors(read_table(spark, tables_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every document into training sequences without padding."""
+    return packing.pack_digest(packing.pack_documents(documents(spark, tables_dir), bpe.Vocabulary.read(tokenizer_path())))
