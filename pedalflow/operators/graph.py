@@ -112,25 +112,29 @@ def component_labels(links: DataFrame) -> DataFrame:
     """The smallest id that each linked vertex can reach, ignoring directions: ``id, component``.
 
     ``links`` has ``src, dst``; vertices without a link to another are left
-    out. Alternates two steps until nothing changes: every vertex ties its
-    greater neighbours to its smallest one, then its smaller neighbours. Paths
-    shorten by a factor each time, so a long chain takes few rounds. No step
-    gathers a vertex's neighbours in one place.
+    out. Alternates two steps: every vertex ties its greater neighbours to its
+    smallest one, then its smaller neighbours. Paths shorten by a factor each
+    time, so a long chain takes few rounds. It ends when every vertex is tied
+    to one other and that one to none. No step gathers a vertex's neighbours in
+    one place.
     """
 
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("src").agg(F.min("dst").alias("least"))
 
-    pairs = links.where(F.col("src") != F.col("dst")).select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    pairs = reliable_checkpoint(
+        links.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
     )
-    pairs, before = reliable_checkpoint(pairs.distinct()), None
     while True:
+        roles = pairs.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("to")), F.struct(F.col("dst").alias("id"), F.col("dst").alias("to")))).alias("r"))
+        unsettled = roles.groupBy("r.id").agg(F.min("r.to").alias("low"), F.max("r.to").alias("high")).where("low < high")
+        if unsettled.isEmpty():
+            return pairs.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(
+                pairs.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
+            )
         both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         greater = both.join(smallest(both), "src").where(F.col("dst") > F.col("src"))
-        tied = reliable_checkpoint(
-            greater.select(F.col("dst").alias("src"), F.least("src", "least").alias("dst")).distinct()
-        )
+        tied = reliable_checkpoint(greater.select(F.col("dst").alias("src"), F.least("src", "least").alias("dst")))
         least = smallest(tied)
         smaller = tied.join(least, "src").where(F.col("dst") != F.col("least"))
         pairs = reliable_checkpoint(
@@ -138,12 +142,6 @@ def component_labels(links: DataFrame) -> DataFrame:
             .unionByName(least.select("src", F.col("least").alias("dst")))
             .distinct()
         )
-        now = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
-        if now == before:
-            return pairs.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(
-                pairs.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
-            )
-        before = now
 
 
 def connected_components(vertices: DataFrame, routes: DataFrame) -> DataFrame:
