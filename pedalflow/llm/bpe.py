@@ -219,17 +219,23 @@ class Encoder:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """All columns of ``docs`` and ``ids array<int>``, the tokens of ``text``; null is empty."""
+    """All columns of ``docs`` and ``ids array<int>``, the tokens of ``text``; null is empty.
+
+    If ``docs`` has a column of that name, the tokens are called ``ids_``, with
+    one more underscore for each column that has that name too.
+    """
+    name, taken = "ids", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for part in text_chunks(batches):
             ids, at = encoder.encode([t or "" for t in part["text"].to_pylist()])
             lists = pa.ListArray.from_arrays(at.astype(np.int32), ids.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "ids"])
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, name])
 
-    kept = docs.drop("ids")
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType()))]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, ArrayType(IntegerType()))]))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Lines are compared through deletion neighbourhoods: a line stands for itself
 and for every version of it with one word taken out, each as a hashed key. Two
-lines within one edited word of each other share a key; the earliest line of
-each key is then compared with the others word by word.
+lines within one edited word of each other share a version. Keys that are quick
+to make, but blind to some changes of word order, find the lines that may share
+one; their versions are then told apart by all their words in order, and the
+earliest line of each is compared with the others word by word.
 
 A long line has many such versions, so they are only made for lines that can
 have a partner. One edited word leaves either the first or the last words of a
@@ -90,33 +92,33 @@ def candidates(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def deletion_keys(lines: DataFrame) -> DataFrame:
-    """All keys of each line: ``key, whole, slot, hash, at``.
+    """Quick keys of each line's versions: ``key, out, hash``.
 
-    A version of a line is hashed as the sum over its neighbouring words, so
-    taking out a word changes three terms. ``slot`` keys also hold the place
-    of the missing word and meet lines in which that word is another one. The
-    rest let a line (``whole``) meet those that have one word more.
+    A version is hashed as the sum over its neighbouring words, so taking out a
+    word changes three terms. ``out`` is 0 for the line itself. A version
+    without word i has two keys: with ``out`` -i it meets lines in which that
+    word is another one, with ``out`` i it meets the line that has no such word.
     """
     low, high = (lambda x: x.bitwiseAND(_LOW)), (lambda x: F.shiftrightunsigned(x, 33))
     total = lambda terms, part: F.aggregate(terms, F.lit(0).cast("long"), lambda s, x: s + part(x))
     padded = lines.withColumn("n", F.size("words")).withColumn("w", F.concat(F.array(F.lit("")), "words", F.array(F.lit(""))))
     pair = lambda a, b: F.xxhash64(F.get("w", a), F.get("w", b))
     summed = padded.select(
-        "hash", "at", "n",
+        "hash", "n",
         F.transform(F.sequence(F.lit(0), F.col("n")), lambda i: pair(i, i + 1)).alias("next"),
         F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: pair(i - 1, i + 1)).alias("over"),
     ).select("*", total("next", low).alias("low"), total("next", high).alias("high"))
     without = lambda part, name, i: F.col(name) - part(F.get("next", i - 1)) - part(F.get("next", i)) + part(F.get("over", i - 1))
     version = lambda i: F.struct(i.alias("i"), without(low, "low", i).alias("low"), without(high, "high", i).alias("high"))
-    versions = summed.select("hash", "at", "n", "low", "high", F.transform(F.sequence(F.lit(1), F.col("n")), version).alias("versions"))
+    versions = summed.select("hash", "n", "low", "high", F.transform(F.sequence(F.lit(1), F.col("n")), version).alias("versions"))
     key = lambda n, slot, low, high: F.xxhash64(n, slot, low, high)
-    entry = lambda whole, slot, key: F.struct(F.lit(whole).alias("whole"), F.lit(slot).alias("slot"), key.alias("key"))
+    entry = lambda out, key: F.struct(out.cast("int").alias("out"), key.alias("key"))
     entries = F.concat(
-        F.array(entry(True, False, key(F.col("n"), F.lit(0), F.col("low"), F.col("high")))),
-        F.transform("versions", lambda v: entry(False, False, key(F.col("n") - 1, F.lit(0), v["low"], v["high"]))),
-        F.transform("versions", lambda v: entry(False, True, key(F.col("n") - 1, v["i"], v["low"], v["high"]))),
+        F.array(entry(F.lit(0), key(F.col("n"), F.lit(0), F.col("low"), F.col("high")))),
+        F.transform("versions", lambda v: entry(v["i"], key(F.col("n") - 1, F.lit(0), v["low"], v["high"]))),
+        F.transform("versions", lambda v: entry(-v["i"], key(F.col("n") - 1, v["i"], v["low"], v["high"]))),
     )
-    return versions.select("hash", "at", F.explode(entries).alias("e")).select("e.key", "e.whole", "e.slot", "hash", "at")
+    return versions.select("hash", F.explode(entries).alias("e")).select("e.key", "e.out", "hash")
 
 
 def one_word_apart(a: Column, b: Column) -> Column:
@@ -137,13 +139,17 @@ def near_earlier(lines: DataFrame) -> DataFrame:
     """``hash`` of the lines, from candidates(), that differ by one word from an earlier one."""
     lines = reliable_checkpoint(lines)
     keys = deletion_keys(lines)
-    place = F.struct("at", "hash")
-    first = keys.groupBy("key").agg(
-        F.min(F.when(F.col("whole"), place)).alias("whole_first"), F.min(F.when(~F.col("whole"), place)).alias("part_first"), F.count(F.lit(1)).alias("members")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    met = keys.join(reliable_checkpoint(shared.select("key")), "key").select("hash", "out").join(lines, "hash")
+    missing = F.abs("out")
+    left = F.when(F.col("out") == 0, F.col("words")).otherwise(
+        F.concat(F.slice("words", 1, F.greatest(missing - 1, F.lit(0))), F.slice("words", missing + 1, F.size("words")))
     )
-    met = keys.join(reliable_checkpoint(first.where("members > 1").drop("members")), "key")
-    other = F.when(F.col("slot") | F.col("whole"), F.col("part_first")).otherwise(F.col("whole_first"))
-    pairs = met.select("hash", "at", other.alias("other")).where("other.at < at").select("hash", F.col("other.hash").alias("other")).distinct()
+    versions = reliable_checkpoint(met.select("hash", "at", "out", F.xxhash64(F.least("out", F.lit(0)), left).alias("version")))
+    place, whole = F.struct("at", "hash"), F.col("out") == 0
+    first = versions.groupBy("version").agg(F.min(F.when(whole, place)).alias("whole_first"), F.min(F.when(~whole, place)).alias("part_first"))
+    other = F.when(F.col("out") > 0, F.col("whole_first")).otherwise(F.col("part_first"))
+    pairs = versions.join(first, "version").select("hash", "at", other.alias("other")).where("other.at < at").select("hash", F.col("other.hash").alias("other")).distinct()
     words = lines.select("hash", "words")
     both = pairs.join(words, "hash").join(words.select(F.col("hash").alias("other"), F.col("words").alias("earlier")), "other")
     return both.where(one_word_apart(F.col("words"), F.col("earlier"))).select("hash").distinct()
@@ -174,18 +180,20 @@ def line_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents with repeated lines cut from ``text``, and all their columns.
+    """The documents with repeated lines cut from ``text``, and all their columns, whatever their names.
 
     ``n_chars``, if there is such a column, is counted anew. A document of
     which every line with a word goes, such as a later copy of another, goes
     altogether; documents that had no text stay.
     """
-    judged = docs.select("*", text_hash()).join(line_verdicts(docs), ["doc_id", "text_hash"], "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.get("dropped", i)), "\n")
-    loses = F.coalesce(F.exists("dropped", lambda x: x), F.lit(False))
-    out = judged.withColumn("loses", loses).withColumn("text", F.when(F.col("loses"), kept).otherwise(F.col("text")))
+    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
+    judged = rows.join(line_verdicts(docs), ["doc_id", "text_hash"], "left")
+    text, loses = F.col("row")["text"], F.coalesce(F.exists("dropped", lambda x: x), F.lit(False))
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.get("dropped", i)), "\n")
+    out = judged.select("row", loses.alias("loses"), F.when(loses, kept).otherwise(text).alias("text"))
     out = out.where(~F.col("loses") | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         counted = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("loses"), counted).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+        new["n_chars"] = F.when(F.col("loses"), counted).otherwise(F.col("row")["n_chars"])
+    return out.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

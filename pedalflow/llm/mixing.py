@@ -94,14 +94,18 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epoch
     keeps its first words, separated by single blanks, and its ``n_chars``, if
     there is such a column, is counted anew. Rows that share a ``doc_id`` are
     taken alike; rows without one are left out, as are documents without words.
+    All columns stay, whatever their names.
     """
     plan = mix_plan(docs.where(F.col("doc_id").isNotNull()), weights, max_epochs)
-    plan = plan.where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
-    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    wanted = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
-    cut = wanted < F.col("_size")
-    text = F.when(cut, F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, wanted), " ")).otherwise(F.col("text"))
-    out = docs.join(plan, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).withColumn("text", text)
+    plan = plan.where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
+    copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    taken = docs.select("doc_id", F.struct("*").alias("row")).join(plan, "doc_id").select("row", "taken", "size", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+    wanted = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    text, cut = F.col("row")["text"], wanted < F.col("size")
+    first = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), 1, wanted), " ")
+    out = taken.select("row", cut.alias("cut"), F.when(cut, first).otherwise(text).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(cut, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+        counted = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("cut"), counted).otherwise(F.col("row")["n_chars"])
+    return out.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
