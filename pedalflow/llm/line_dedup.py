@@ -139,7 +139,8 @@ def near_earlier(lines: DataFrame) -> DataFrame:
     """``hash`` of the lines, from candidates(), that differ by one word from an earlier one."""
     lines = reliable_checkpoint(lines)
     keys = deletion_keys(lines)
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    # A line that repeats a word has equal versions of its own; only those of different lines count.
+    shared = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
     met = keys.join(reliable_checkpoint(shared.select("key")), "key").select("hash", "out").join(lines, "hash")
     missing = F.abs("out")
     left = F.when(F.col("out") == 0, F.col("words")).otherwise(
@@ -155,15 +156,11 @@ def near_earlier(lines: DataFrame) -> DataFrame:
     return both.where(one_word_apart(F.col("words"), F.col("earlier"))).select("hash").distinct()
 
 
-def line_verdicts(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, dropped``: for each line of a document, in order, whether it goes.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, dropped``: the numbers of the lines that go, for documents that have any.
 
-    A line goes if an earlier one, by ``doc_id`` and place in the text, has the same
-    words or, from ten words on, differs by one word; whether that earlier line stays
-    itself makes no difference. Lines under three words and 20 characters stay.
-    Documents without a ``doc_id`` or text aren't listed; equal rows count once.
-    Different texts with the same ``doc_id`` are documents of their own, in the
-    order of ``text_hash``.
+    Only lines that have a copy or a near one take part in the last steps, so
+    blank and short lines, however common, are never shuffled.
     """
     lines = text_lines(docs)
     long_enough = lines.where((F.col("n") >= MIN_WORDS) | (F.char_length("line") >= MIN_CHARS))
@@ -172,11 +169,24 @@ def line_verdicts(docs: DataFrame) -> DataFrame:
     near = near_earlier(candidates(docs, long_enough)).withColumn("near", F.lit(True))
     known = reliable_checkpoint(copies.drop("n").join(near, "hash", "full"))
     goes = F.coalesce("near", F.lit(False)) | F.coalesce(place > F.col("first"), F.lit(False))
-    judged = lines.drop("line").join(known, "hash", "left").select("doc_id", "text_hash", F.struct("line_no", goes.alias("goes")).alias("line"))
-    listed = judged.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list("line")).alias("lines"))
-    # Equal rows list every line several times.
-    once = F.when(F.element_at("lines", -1)["line_no"] + 1 < F.size("lines"), F.array_distinct("lines")).otherwise(F.col("lines"))
-    return listed.select("doc_id", "text_hash", F.transform(once, lambda x: x["goes"]).alias("dropped"))
+    gone = long_enough.select("hash", "doc_id", "text_hash", "line_no").join(known, "hash").where(goes)
+    return gone.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
+
+
+def line_verdicts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, n_lines, dropped``: how many lines a document has, and the numbers, from 0, of those that go.
+
+    A line goes if an earlier one, by ``doc_id`` and place in the text, has the same
+    words or, from ten words on, differs by one word; whether that earlier line stays
+    itself makes no difference. Lines under three words and 20 characters stay.
+    Without a ``doc_id`` or text there is nothing to drop, and equal rows count once.
+    Different texts with the same ``doc_id`` are documents of their own, in the
+    order of ``text_hash``.
+    """
+    sizes = docs.select("doc_id", text_hash(), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    none = F.array().cast("array<int>")
+    joined = sizes.join(repeated_lines(docs), ["doc_id", "text_hash"], "left")
+    return joined.select("doc_id", "text_hash", F.when(F.col("n_lines") < 0, 0).otherwise(F.col("n_lines")).alias("n_lines"), F.coalesce("dropped", none).alias("dropped"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -187,10 +197,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     altogether; documents that had no text stay.
     """
     rows = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
-    judged = rows.join(line_verdicts(docs), ["doc_id", "text_hash"], "left")
-    text, loses = F.col("row")["text"], F.coalesce(F.exists("dropped", lambda x: x), F.lit(False))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.get("dropped", i)), "\n")
-    out = judged.select("row", loses.alias("loses"), F.when(loses, kept).otherwise(text).alias("text"))
+    judged = rows.join(repeated_lines(docs), ["doc_id", "text_hash"], "left")
+    text, loses = F.col("row")["text"], F.col("dropped").isNotNull()
+    lines = F.split(text, "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    kept = F.array_join(F.transform(left, lambda i: F.get(F.col("lines"), i)), "\n")
+    out = judged.withColumn("lines", F.when(loses, lines)).select("row", loses.alias("loses"), F.when(loses, kept).otherwise(text).alias("text"))
     out = out.where(~F.col("loses") | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:

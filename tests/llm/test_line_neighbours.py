@@ -23,7 +23,7 @@ def _repeated(lines: list) -> list:
 def _found(spark, lines: list) -> list:
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(4)
     verdicts = {r.doc_id: r.dropped for r in line_dedup.line_verdicts(docs).collect()}
-    return [verdicts[i][0] for i in range(len(lines))]
+    return [verdicts[i] == [0] for i in range(len(lines))]
 
 
 def test_lines_with_the_same_neighbours_in_another_order(spark):
