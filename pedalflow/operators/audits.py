@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.timestamps import epoch_micros, feed_timestamp
-from pedalflow.operators.trips import known_flag
+from pedalflow.operators.trips import known_flag, usable_rides
 from pedalflow.schemas import RIDE_COLUMNS, RIDE_KEY
 
 MICROS = 1_000_000
@@ -74,3 +74,26 @@ def rejected_trips(raw: DataFrame, stations: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         *raw.columns, "reason"
     )
+
+
+def reconcile_rides_daily(feed: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored rides against the published files, day by day.
+
+    Returns ``start_date, published, stored_rows, matched, missing, unpublished,
+    repeated``. Both tables go into one grouping by whole rides, null equal to
+    null, so repeats and the order of files make no difference. Published are
+    the rides that a load would accept: with a start time and a registered
+    start station.
+    """
+    side = lambda rides, published: rides.select(*RIDE_COLUMNS, F.lit(published).alias("published"), F.lit(1 - published).alias("stored"))
+    every = side(usable_rides(feed, stations), 1).unionByName(side(stored, 0))
+    rides = every.groupBy(*RIDE_COLUMNS).agg(F.max("published").alias("published"), F.sum("stored").alias("stored"))
+    published, held = F.col("published") == 1, F.col("stored") > 0
+    return rides.groupBy("start_date").agg(
+        F.count_if(published).alias("published"),
+        F.sum("stored").alias("stored_rows"),
+        F.count_if(published & held).alias("matched"),
+        F.count_if(published & ~held).alias("missing"),
+        F.count_if(~published).alias("unpublished"),
+        F.sum(F.greatest(F.col("stored") - 1, F.lit(0))).alias("repeated"),
+    )

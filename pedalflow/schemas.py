@@ -63,16 +63,21 @@ STATION_FEED_SCHEMA = T.StructType(
     ]
 )
 
+def _described(name: str, kind: T.DataType, nullable: bool, comment: str) -> T.StructField:
+    return T.StructField(name, kind, nullable, {"comment": comment})
+
+
+# The comments are stored with the table and shown by DESCRIBE.
 RIDE_TABLE_SCHEMA = T.StructType(
     [
-        T.StructField("rides_id", T.LongType(), False),
-        T.StructField("started_at", T.TimestampNTZType(), False),
-        T.StructField("start_station_id", T.StringType(), False),
-        T.StructField("ended_at", T.TimestampNTZType()),
-        T.StructField("end_station_id", T.StringType()),
-        T.StructField("duration", T.LongType()),
-        T.StructField("start_date", T.DateType(), False),
-        T.StructField("start_date_epoch", T.LongType(), False),
+        _described("rides_id", T.LongType(), False, "Number of the stored ride; carries no meaning"),
+        _described("started_at", T.TimestampNTZType(), False, "When the bike was taken, to the millisecond"),
+        _described("start_station_id", T.StringType(), False, "Registered station that the bike was taken from"),
+        _described("ended_at", T.TimestampNTZType(), True, "When the bike was returned; null if it was not"),
+        _described("end_station_id", T.StringType(), True, "Station that the bike was returned to, registered or not"),
+        _described("duration", T.LongType(), True, "Length of the ride in seconds, as published"),
+        _described("start_date", T.DateType(), False, "Date on which the ride started"),
+        _described("start_date_epoch", T.LongType(), False, "Midnight of that date, in seconds since 1970, UTC"),
     ]
 )
 
