@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.jobs.common import ELEMENTS_SQL, NORMALIZED_SQL, ride_store, station_feed, station_store, trip_feed
-from pedalflow.operators import audits, station_lookup, sweeps
+from pedalflow.operators import audits, station_lookup, sweeps, usage_types
 from pedalflow.plans import ride_cleaning
 from pedalflow.schemas import RIDE_COLUMNS
 from pedalflow.sinks.tables import read_rides
@@ -96,3 +96,8 @@ def remove_repeated_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 REMOVE_REPEATED_RIDES_SQL = f"""
 SELECT min(rides_id) AS rides_id, {_RIDE} FROM ride_store GROUP BY {_RIDE}
 """
+
+
+def station_usage_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations by their weekly rhythm of departures, such as commuter or leisure stations."""
+    return usage_types.station_usage_types(ride_store(spark, tables_dir))

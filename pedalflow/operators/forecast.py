@@ -61,49 +61,44 @@ def seasonal_forecast(
     stations: DataFrame | None = None,
     *,
     horizon: int = 7,
-    weeks: int = 4,
+    decay: float = 0.8,
     as_of=None,
 ) -> DataFrame:
-    """Forecast the next ``horizon`` days of departures per station.
+    """Forecast the next ``horizon`` days of departures per station from its whole history.
 
-    The forecast for a day is the mean of that station's departures on the
-    same weekday over the ``weeks`` weeks before ``as_of`` (default: the last
-    stored day), blended with the station's mean daily level over the same
-    window, which damps single-week spikes. Returns ``start_station_id,
-    forecast_date, predicted, history_days``.
+    The forecast for a day is the station's mean over all earlier days of that
+    weekday, up to ``as_of`` (default: the last stored day), in which each week
+    counts ``decay`` times as much as the one after it. A weekday seen fewer
+    than four times leans on the mean over all weekdays. Days without rides
+    count as zero: their weights follow from the first day of the history, so
+    only weighted sums of departures are made, not a row for every day.
+    Returns ``start_station_id, forecast_date, predicted, history_days``.
     """
-    dense = dense_daily_departures(rides, stations)
     end = F.lit(as_of).cast("date") if as_of is not None else rides.select(F.max("start_date")).scalar()
-    window_days = 7 * weeks
-    recent = dense.where((F.col("start_date") > F.date_sub(end, window_days)) & (F.col("start_date") <= end))
-    weekday = F.weekday("start_date")
-    by_weekday = recent.groupBy("start_station_id", weekday.alias("_wd")).agg(
-        F.avg("departures").alias("_wd_mean"), F.count(F.lit(1)).alias("_wd_days")
-    )
-    level = recent.groupBy("start_station_id").agg(
-        F.avg("departures").alias("_level"), F.count(F.lit(1)).alias("history_days")
-    )
-    horizon_days = level.select(
-        "start_station_id",
-        "history_days",
-        "_level",
-        F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon))).alias("forecast_date"),
-    )
-    joined = horizon_days.join(
-        by_weekday,
-        (horizon_days["start_station_id"] == by_weekday["start_station_id"])
-        & (F.weekday(horizon_days["forecast_date"]) == by_weekday["_wd"]),
-        "left",
-    ).drop(by_weekday["start_station_id"])
-    # Weight the weekday mean by how many weeks back it rests on.
-    w = F.coalesce(F.col("_wd_days"), F.lit(0)) / F.lit(float(weeks))
-    predicted = w * F.coalesce(F.col("_wd_mean"), F.lit(0.0)) + (F.lit(1.0) - w) * F.col("_level")
-    return joined.select(
+    past = rides.where(F.col("start_date") <= end)
+    age = F.datediff(end, "start_date")
+    week = lambda days: F.floor(days / 7)
+    # Days of one weekday share their age modulo seven.
+    sums = past.groupBy("start_station_id", (age % 7).alias("turn")).agg(F.sum(F.pow(F.lit(decay), week(age))).alias("rides"))
+    first = past.groupBy("start_station_id").agg(F.min("start_date").alias("first"))
+    if stations is not None:
+        registered = stations.select(F.col("station_id").alias("start_station_id"), past.select(F.min("start_date")).scalar().alias("first"))
+        first = first.unionByName(registered).groupBy("start_station_id").agg(F.min("first").alias("first"))
+    turns = first.select("start_station_id", (F.datediff(end, "first") + 1).alias("history_days"), F.explode(F.sequence(F.lit(0), F.lit(6))).alias("turn"))
+    seen = F.greatest(F.floor((F.col("history_days") - F.col("turn") + 6) / 7), F.lit(0))
+    weight = (1 - F.pow(F.lit(decay), seen)) / (1 - decay)
+    known = turns.select("*", seen.alias("seen"), weight.alias("weight")).join(sums, ["start_station_id", "turn"], "left").fillna(0.0, ["rides"])
+    level = known.groupBy("start_station_id").agg((F.sum("rides") / F.sum("weight")).alias("level"))
+    trust = F.least(F.col("seen") / 4, F.lit(1.0))
+    mean = F.when(F.col("seen") > 0, F.col("rides") / F.col("weight")).otherwise(0.0)
+    ahead = F.filter(F.sequence(F.lit(1), F.lit(horizon)), lambda day: F.pmod(-day, F.lit(7)) == F.col("turn"))
+    return known.join(level, "start_station_id").select(
         "start_station_id",
-        "forecast_date",
-        F.greatest(predicted, F.lit(0.0)).alias("predicted"),
+        F.explode(ahead).alias("day"),
+        (trust * mean + (1 - trust) * F.col("level")).alias("predicted"),
         "history_days",
-    )
+    ).select("start_station_id", F.date_add(end, F.col("day")).alias("forecast_date"), "predicted", F.col("history_days").cast("long").alias("history_days"))
+
 
 def backtest(rides: DataFrame, holdout_days: int = 7, **kwargs) -> DataFrame:
     """Mean absolute error of the seasonal forecast and of the week-ago baseline

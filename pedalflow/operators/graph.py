@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.tables import reliable_checkpoint
+from pedalflow.tables import reliable_checkpoint, stored
 
 
 def route_graph(edges: DataFrame) -> DataFrame:
@@ -248,29 +248,33 @@ def triangle_counts(vertices: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def label_propagation(vertices: DataFrame, routes: DataFrame, max_iter: int = 5) -> DataFrame:
+def label_propagation(vertices: DataFrame, routes: DataFrame) -> DataFrame:
     """Communities by weighted label propagation: ``id, community``.
 
-    Every vertex starts in its own community; each round it takes the label
-    carrying the most rides among its neighbours (both directions, self-loops
-    ignored), ties to the smallest label. Isolated vertices keep their own.
-    Runs a fixed number of rounds, as label propagation may oscillate.
+    Every vertex starts in its own community. In each round about half of the
+    vertices, chosen by a hash, may take the label that carries the most rides
+    among their neighbours (both directions, self-loops ignored); on ties they
+    keep their own or take the smallest. With the others standing still, pairs
+    don't swap labels for ever. It ends when no vertex would change. Isolated
+    vertices keep their own label.
     """
     fwd = routes.where(F.col("src") != F.col("dst"))
     both = fwd.unionByName(fwd.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     links = reliable_checkpoint(both.groupBy("src", "dst").agg(F.sum("w").alias("w")))
-    labels = reliable_checkpoint(vertices.select("id", F.col("id").alias("label")))
-    best = Window.partitionBy("id").orderBy(F.desc("_votes"), F.asc("label"))
-    for _ in range(max_iter):
+    labels = stored(vertices.select("id", F.col("id").alias("label")))
+    for turn in count():
         votes = (
-            links.join(labels, links["src"] == labels["id"])
-            .groupBy(links["dst"].alias("id"), labels["label"])
-            .agg(F.sum("w").alias("_votes"))
-        )
-        winner = votes.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).select(
-            "id", F.col("label").alias("_new")
-        )
-        labels = reliable_checkpoint(
-            labels.join(winner, "id", "left").select("id", F.coalesce("_new", F.col("label")).alias("label"))
+            links.join(labels.rows.select(F.col("id").alias("src"), "label"), "src")
+            .groupBy(F.col("dst").alias("id"), "label")
+            .agg(F.sum("w").alias("votes"))
+            .join(labels.rows.select("id", F.col("label").alias("own")), "id")
         )
-    return labels.select("id", F.col("label").alias("community"))
+        order = F.struct((-F.col("votes")).alias("votes"), (F.col("label") != F.col("own")).alias("other"), "label")
+        best = votes.groupBy("id").agg(F.min(order)["label"].alias("best"))
+        wanted = stored(labels.rows.join(best, "id", "left").select("id", "label", F.coalesce("best", "label").alias("best")))
+        if wanted.rows.where("best != label").isEmpty():
+            return wanted.rows.select("id", F.col("label").alias("community"))
+        may = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
+        before, labels = labels, stored(wanted.rows.select("id", F.when(may, F.col("best")).otherwise(F.col("label")).alias("label")))
+        before.delete()
+        wanted.delete()

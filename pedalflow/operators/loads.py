@@ -77,9 +77,10 @@ def ride_load_report(
         .when(~F.coalesce(kept, F.lit(False)), F.lit("on_or_before_cutoff"))
     )
     # One aggregation over the parsed feed serves both branches below; Spark
-    # reuses its shuffle, so the feed is scanned and parsed once.
+    # reuses its shuffle, so the feed is scanned and parsed once. Rows dropped
+    # for a reason of their own need no ride columns and collapse to one each.
     grouped = (
-        rides.withColumn("_reason", reason)
+        rides.select(reason.alias("_reason"), *(F.when(reason.isNull(), F.col(c)).alias(c) for c in RIDE_COLUMNS))
         .groupBy("_reason", *RIDE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )

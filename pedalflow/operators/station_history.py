@@ -46,7 +46,7 @@ def merge_stations_latest(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return kept.select(*STATION_COLUMNS).unionByName(updates.select(*STATION_COLUMNS))
 
 
-def replay_station_loads(feed: DataFrame, stored: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def replay_station_loads(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Stations appended by replaying insert-only loads document by document.
 
     Returns the stored station columns plus ``added_by``, the adding
@@ -64,7 +64,7 @@ def replay_station_loads(feed: DataFrame, stored: DataFrame, max_rounds: int = 1
         )
     )
     failed = pairs.sparkSession.createDataFrame([], "document long")
-    for _ in range(max_rounds):
+    while True:
         ok_pairs = pairs.join(failed, "document", "left_anti")
         added_at = ok_pairs.groupBy("station_id").agg(F.min("document").alias("_added"))
         new_here = pairs.join(added_at, "station_id", "left").where(
@@ -75,8 +75,6 @@ def replay_station_loads(feed: DataFrame, stored: DataFrame, max_rounds: int = 1
         failed = now_failed
         if changed:
             break
-    else:
-        raise RuntimeError("station replay did not settle")
     ok_pairs = pairs.join(failed, "document", "left_anti")
     added_at = ok_pairs.groupBy("station_id").agg(F.min("document").alias("document"))
     added = pairs.join(added_at, ["station_id", "document"])

@@ -61,12 +61,12 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_rides(rides: DataFrame, path: str) -> None:
-    """Append rides (``rides_id`` plus the seven columns) in one write, by column name."""
+    """Append rides (``rides_id`` plus the seven columns) in one write, by column name, with few files for each month."""
     cols = [f.name for f in RIDE_TABLE_SCHEMA.fields]
     out = rides.select(*[F.col(c).cast(RIDE_TABLE_SCHEMA[c].dataType) for c in cols]).withColumn(
         RIDE_PARTITION, month_label("start_date")
     )
-    out.write.mode("append").partitionBy(RIDE_PARTITION).parquet(path)
+    out.hint("rebalance", RIDE_PARTITION).write.mode("append").partitionBy(RIDE_PARTITION).parquet(path)
 
 
 def append_stations(stations: DataFrame, path: str) -> None:
