@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pedalflow.functions.calendar import MONTH_PATTERN, period_calendar, period_manifest
 from pedalflow.plans.network_report import report_table
 from pedalflow.plans.nightly import NightlyRun, nightly_refresh
-from pedalflow.plans.ride_load import load_position
-from pedalflow.sinks.tables import ensure_ride_table, read_rides
+from pedalflow.plans.ride_load import table_load_position
+from pedalflow.sinks.tables import ensure_ride_table
 from pedalflow.sinks.versions import current_version, new_version
 from pedalflow.sources.feeds import land_feeds, landed_stations, landed_trips
 
@@ -54,7 +54,7 @@ def refresh_from_published_files(spark: SparkSession, files: DataFrame, station_
     A second run over the same files adds no row and keeps the stored report.
     """
     ensure_ride_table(spark, ride_table)
-    _, resume, _ = load_position(read_rides(spark, ride_table))
+    _, resume, _ = table_load_position(spark, ride_table)
     landed = land_feeds(files.where((F.col("kind") == "stations") | (F.col("month") >= resume)), f"{landing}/files")
     run = nightly_refresh(spark, landed_stations(landed), landed_trips(landed), station_table, ride_table, f"{landing}/stations_csv")
     changed = not (run.rides.appended.isEmpty() and run.stations.appended.isEmpty())

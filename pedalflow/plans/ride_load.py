@@ -4,8 +4,9 @@ Steps:
 
 1. Create the ride table if it is absent.
 2. Resolve the load position (cutoff day, resume month) and the greatest
-   stored ``rides_id`` in one aggregate, as literals: the plan must not
-   re-read the table after rows are appended to it.
+   stored ``rides_id`` as literals, from the table's ledger: stored rides
+   aren't read for it, and the plan must not re-read the table after rows are
+   appended to it.
 3. Take every row of the given feed; a ride's own day decides, not its file.
    The resume month tells callers which monthly files are worth fetching.
 4. Build the batch: usable rides after the cutoff, each seven-column ride
@@ -15,7 +16,8 @@ Steps:
    are lost and tasks re-run.
 6. Check the table rules on the whole batch; any breaking row stops the load
    before anything is written.
-7. Number the batch above the stored ids and append it in one write.
+7. Number the batch above the stored ids, append it in one write, and note
+   the new position in the ledger.
 
 Running the load again over the same input appends nothing: every ride of
 the first run is then stored and removed by step 4.
@@ -33,6 +35,7 @@ from pedalflow.operators.constraints import check_constraints, ride_rules
 from pedalflow.operators.ids import dense_ids
 from pedalflow.operators.loads import high_water_mark, ride_batch, ride_load_report
 from pedalflow.schemas import DEFAULT_CUTOFF, DEFAULT_RESUME_PERIOD, RIDE_COLUMNS
+from pedalflow.sinks.ledger import Position, note_position, table_position
 from pedalflow.sinks.tables import append_rides, ensure_ride_table, read_rides
 from pedalflow.tables import reliable_checkpoint
 
@@ -66,6 +69,15 @@ def load_position(stored: DataFrame, cutoff: dt.date | str | None = None) -> tup
     return cut, cut.strftime("%Y/%m"), int(row["max_id"])
 
 
+def table_load_position(spark: SparkSession, target: str, cutoff: dt.date | str | None = None) -> tuple[dt.date, str, int]:
+    """load_position() of the ride table at ``target``, without reading its rides."""
+    top_id, last_date = table_position(spark, target)
+    if cutoff is None and last_date is None:
+        return dt.date.fromisoformat(DEFAULT_CUTOFF), DEFAULT_RESUME_PERIOD, top_id
+    cut = dt.date.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff or last_date
+    return cut, cut.strftime("%Y/%m"), top_id
+
+
 def load_rides(
     spark: SparkSession,
     feed: DataFrame,
@@ -84,7 +96,8 @@ def load_rides(
     """
     ensure_ride_table(spark, target)
     stored = read_rides(spark, target)
-    cut, resume, max_id = load_position(stored, cutoff)
+    last_date = table_position(spark, target).last_date
+    cut, resume, max_id = table_load_position(spark, target, cutoff)
     cut_col = F.lit(cut).cast("date")
 
     report = None
@@ -98,7 +111,10 @@ def load_rides(
     if not problems.isEmpty():
         raise LoadRejected("ride batch breaks the ride table rules; nothing was written", problems)
     numbered = dense_ids(batch, max_id).select("rides_id", *RIDE_COLUMNS)
-    append_rides(numbered, target)
+    added, latest = batch.agg(F.count(F.lit(1)), F.max("start_date")).first()
+    if added:
+        append_rides(numbered, target)
+        note_position(spark, target, Position(max_id + added, max(filter(None, (last_date, latest)))))
     if report is None:
         report = spark.createDataFrame([], "reason string, n long")
     return RideLoad(numbered, report, cut, resume, max_id)
@@ -109,4 +125,4 @@ def first_load(spark: SparkSession, feed: DataFrame, stations: DataFrame, target
     return load_rides(spark, feed, stations, target, cutoff=None)
 
 
-__all__ = ["DEFAULT_CUTOFF", "DEFAULT_RESUME_PERIOD", "LoadRejected", "RideLoad", "first_load", "load_position", "load_rides"]
+__all__ = ["DEFAULT_CUTOFF", "DEFAULT_RESUME_PERIOD", "LoadRejected", "RideLoad", "first_load", "load_position", "load_rides", "table_load_position"]

@@ -35,6 +35,7 @@ from pedalflow.operators.stations import station_elements
 from pedalflow.operators.trips import keep_known_start, normalize_trips, station_ids
 from pedalflow.plans.ride_load import LoadRejected
 from pedalflow.schemas import DEFAULT_CUTOFF, RIDE_COLUMNS, RIDE_PARTITION, STATION_FEED_SCHEMA
+from pedalflow.sinks.ledger import Position, note_position, table_position
 from pedalflow.sinks.tables import append_rides, ensure_ride_table, read_rides
 from pedalflow.tables import reliable_checkpoint
 
@@ -155,8 +156,11 @@ def ride_load_stream(
         problems = check_constraints(new, ride_rules())
         if not problems.isEmpty():
             raise LoadRejected(f"batch {batch_id} breaks the ride table rules", problems)
-        top = stored.agg(F.coalesce(F.max("rides_id"), F.lit(0))).first()[0]
-        append_rides(dense_ids(new, int(top)), target)
+        added, latest = new.agg(F.count(F.lit(1)), F.max("start_date")).first()
+        if added:
+            top_id, last_date = table_position(spark, target)
+            append_rides(dense_ids(new, top_id), target)
+            note_position(spark, target, Position(top_id + added, max(filter(None, (last_date, latest)))))
 
     writer = trips.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_batch)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
