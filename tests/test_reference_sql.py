@@ -4,12 +4,12 @@ import inspect
 
 import pytest
 
-from pedalflow.jobs import calendar, forecast, history, loads, network, sources, stations, trips
+from pedalflow.jobs import calendar, corrections, forecast, history, loads, network, sources, stations, trips
 from pedalflow.testing.compare import compare
 
 
 def _cases():
-    for module in (trips, stations, network, forecast, calendar, sources, loads, history):
+    for module in (trips, stations, network, forecast, calendar, sources, loads, history, corrections):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if sql is not None and fn.__module__ == module.__name__:
