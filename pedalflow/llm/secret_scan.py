@@ -1,7 +1,8 @@
 """Secret scans: all rules compiled into one automaton that reads each byte once.
 
 A rule is a body that starts a secret (a key's name and separators, a known
-prefix) followed by a run of characters, the secret itself. Each rule's
+prefix) followed by a run of characters, the secret itself, and sometimes by a
+tail that must come next (the @ after a password in a URL). Each rule's
 regular expression becomes a deterministic automaton by subset construction,
 with one state for "inside the run"; the rules' automata run side by side as
 one product automaton, which is then minimised. A text costs one table lookup
@@ -29,7 +30,10 @@ from pedalflow.llm.text import text_chunks
 
 @dataclass(frozen=True)
 class Rule:
-    """``body`` then one or more characters of ``run``; ``least`` counts the run, or all if ``whole``."""
+    """``body`` then one or more characters of ``run``; ``least`` counts the run, or all if ``whole``.
+
+    ``tail`` must follow the run and is no part of the match; ``run`` can't have its first character.
+    """
 
     name: str
     body: str
@@ -37,6 +41,7 @@ class Rule:
     least: int
     whole: bool = False
     ignore_case: bool = False
+    tail: str = ""
 
     @property
     def delay(self) -> int:
@@ -50,10 +55,16 @@ BASE_RULES = (
     Rule("access", "AKIA", "[A-Z0-9]", 20, whole=True),
     Rule("hex", "", "[0-9a-f]", 24, whole=True),
 )
-#: Tokens of code hosts and chat services, which carry their own prefix.
+#: Tokens that carry their own prefix, signed web tokens, private keys, and passwords in URLs.
 MORE_RULES = (
     Rule("code_host", "gh[opsur]_", "[A-Za-z0-9]", 36),
     Rule("chat", "xox[abeprs]-", "[A-Za-z0-9-]", 24),
+    Rule("payment", "[rs]k_live_", "[A-Za-z0-9]", 24),
+    # A header in base64 that starts with alg, typ or kid, then payload and signature after dots.
+    Rule("web_token", "eyJ(hbGci|0eXAi|raWQi)", "[A-Za-z0-9_.-]", 40),
+    # Lines may be indented, or joined by a written \n.
+    Rule("private_key", r"-----BEGIN\x20([A-Z]+\x20)*PRIVATE\x20KEY-----", r"[A-Za-z0-9+/=\\\r\n\t\x20]", 100, tail="-----END"),
+    Rule("url_password", r"://[A-Za-z0-9._~%+-]*:", r"[A-Za-z0-9._~%+!$&*,;=-]", 3, tail="@"),
 )
 RULES = BASE_RULES + MORE_RULES
 
@@ -290,7 +301,7 @@ class Scanner:
             start = self.begin(rule, data, run, floor[rule])
             floor[rule] = end
             wanted = self.rules[rule]
-            if end - (start if wanted.whole else run) >= wanted.least:
+            if end - (start if wanted.whole else run) >= wanted.least and data.startswith(wanted.tail.encode(), end):
                 out.append((start, rule, end))
         if len(data) != len(text):
             out = [(len(data[:a].decode()), rule, len(data[:b].decode())) for a, rule, b in out]
