@@ -60,14 +60,11 @@ def ride_batch(
 LOAD_REASONS = ["unparsed_start", "unknown_start_station", "on_or_before_cutoff", "repeated", "already_stored", "appended"]
 
 
-def ride_load_report(
-    feed: DataFrame, stations: DataFrame, stored: DataFrame, cutoff: Column, *, inclusive: bool = False
-) -> DataFrame:
-    """Every feed row counted once under the first reason that applies.
+def sorted_rides(feed: DataFrame, stations: DataFrame, cutoff: Column, *, inclusive: bool = False) -> DataFrame:
+    """Every feed row under the first reason to drop it: ``reason``, the ride columns and ``copies``.
 
-    The counts come from three aggregations: reasons decided per row, copies
-    per distinct remaining ride, and the remaining rides already stored. The
-    result always has all six reasons.
+    Rides that a load can use have no reason, and one row each. Rows dropped for
+    a reason need no ride columns and collapse to one for each reason.
     """
     rides = known_flag(normalize_trips(feed), stations, "start_station_id", "_start_known")
     kept = F.col("start_date") >= cutoff if inclusive else F.col("start_date") > cutoff
@@ -76,35 +73,32 @@ def ride_load_report(
         .when(~F.col("_start_known"), F.lit("unknown_start_station"))
         .when(~F.coalesce(kept, F.lit(False)), F.lit("on_or_before_cutoff"))
     )
-    # One aggregation over the parsed feed serves both branches below; Spark
-    # reuses its shuffle, so the feed is scanned and parsed once. Rows dropped
-    # for a reason of their own need no ride columns and collapse to one each.
-    grouped = (
-        rides.select(reason.alias("_reason"), *(F.when(reason.isNull(), F.col(c)).alias(c) for c in RIDE_COLUMNS))
-        .groupBy("_reason", *RIDE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    early = grouped.where(F.col("_reason").isNotNull()).groupBy(F.col("_reason").alias("reason")).agg(
-        F.sum("_copies").alias("n")
-    )
-    copies = grouped.where(F.col("_reason").isNull()).select(*RIDE_COLUMNS, "_copies")
-    new = copies.select(*RIDE_COLUMNS).subtract(stored_since(stored, cutoff).select(*RIDE_COLUMNS))
-    appended = new.agg(F.count(F.lit(1))).scalar()
-    late = copies.agg(
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("_rep"), F.count(F.lit(1)).alias("_d")
-    ).select(
-        F.array(
-            F.struct(F.lit("repeated").alias("reason"), F.col("_rep").alias("n")),
-            F.struct(F.lit("already_stored").alias("reason"), (F.col("_d") - appended).alias("n")),
-            F.struct(F.lit("appended").alias("reason"), appended.alias("n")),
-        ).alias("_r")
-    ).select(F.inline("_r"))
-    spark = feed.sparkSession
-    all_reasons = spark.createDataFrame([(r, i) for i, r in enumerate(LOAD_REASONS)], "reason string, _order int")
-    counts = early.unionByName(late)
-    return (
-        all_reasons.join(counts, "reason", "left")
-        .select("reason", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "_order")
-        .orderBy("_order")
-        .drop("_order")
+    rows = rides.select(reason.alias("reason"), *(F.when(reason.isNull(), F.col(c)).alias(c) for c in RIDE_COLUMNS))
+    return rows.groupBy("reason", *RIDE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def new_rides(rides: DataFrame, stored: DataFrame, cutoff: Column) -> DataFrame:
+    """The usable rides among ``sorted_rides`` that are not stored yet."""
+    return rides.where("reason is null").select(*RIDE_COLUMNS).subtract(stored_since(stored, cutoff).select(*RIDE_COLUMNS))
+
+
+def count_reasons(rides: DataFrame, appended: Column) -> DataFrame:
+    """Feed rows by what became of them, from ``sorted_rides`` and the number of new rides; always all six reasons."""
+    dropped = rides.where("reason is not null").groupBy("reason").agg(F.sum("copies").alias("n"))
+    usable = rides.where("reason is null").agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated"), F.count(F.lit(1)).alias("usable"))
+    outcome = lambda name, n: F.struct(F.lit(name).alias("reason"), n.alias("n"))
+    loaded = usable.select(
+        F.inline(F.array(outcome("repeated", F.col("repeated")), outcome("already_stored", F.col("usable") - appended), outcome("appended", appended)))
     )
+    every = rides.sparkSession.createDataFrame([(r, i) for i, r in enumerate(LOAD_REASONS)], "reason string, place int")
+    counts = every.join(dropped.unionByName(loaded), "reason", "left")
+    return counts.orderBy("place").select("reason", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+
+
+def ride_load_report(
+    feed: DataFrame, stations: DataFrame, stored: DataFrame, cutoff: Column, *, inclusive: bool = False
+) -> DataFrame:
+    """Every feed row counted once under the first reason that applies."""
+    # Spark reuses the grouping's shuffle, so the feed is scanned and parsed once.
+    rides = sorted_rides(feed, stations, cutoff, inclusive=inclusive)
+    return count_reasons(rides, new_rides(rides, stored, cutoff).agg(F.count(F.lit(1))).scalar())

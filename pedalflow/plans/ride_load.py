@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.operators.constraints import check_constraints, ride_rules
 from pedalflow.operators.ids import dense_ids
-from pedalflow.operators.loads import high_water_mark, ride_batch, ride_load_report
+from pedalflow.operators.loads import count_reasons, high_water_mark, new_rides, sorted_rides
 from pedalflow.schemas import DEFAULT_CUTOFF, DEFAULT_RESUME_PERIOD, RIDE_COLUMNS
 from pedalflow.sinks.ledger import Position, note_position, table_position
 from pedalflow.sinks.tables import append_rides, ensure_ride_table, read_rides
@@ -86,7 +86,6 @@ def load_rides(
     *,
     cutoff: dt.date | str | None = None,
     inclusive: bool = False,
-    with_report: bool = True,
 ) -> RideLoad:
     """Load the trip ``feed`` (raw records) into ``target``.
 
@@ -100,23 +99,19 @@ def load_rides(
     cut, resume, max_id = table_load_position(spark, target, cutoff)
     cut_col = F.lit(cut).cast("date")
 
-    report = None
-    if with_report:
-        # Counted before the write; the six rows are kept as literal rows.
-        rows = ride_load_report(feed, stations, stored, cut_col, inclusive=inclusive).collect()
-        report = spark.createDataFrame(rows, "reason string, n long")
-
-    batch = reliable_checkpoint(ride_batch(feed, stations, stored, cut_col, inclusive=inclusive))
+    # The feed is parsed once, for the batch and for the report.
+    rides = reliable_checkpoint(sorted_rides(feed, stations, cut_col, inclusive=inclusive))
+    batch = reliable_checkpoint(new_rides(rides, stored, cut_col))
     problems = check_constraints(batch, ride_rules())
     if not problems.isEmpty():
         raise LoadRejected("ride batch breaks the ride table rules; nothing was written", problems)
     numbered = dense_ids(batch, max_id).select("rides_id", *RIDE_COLUMNS)
     added, latest = batch.agg(F.count(F.lit(1)), F.max("start_date")).first()
+    # The six rows are kept as literal rows.
+    report = spark.createDataFrame(count_reasons(rides, F.lit(added)).collect(), "reason string, n long")
     if added:
         append_rides(numbered, target)
         note_position(spark, target, Position(max_id + added, max(filter(None, (last_date, latest)))))
-    if report is None:
-        report = spark.createDataFrame([], "reason string, n long")
     return RideLoad(numbered, report, cut, resume, max_id)
 
 
