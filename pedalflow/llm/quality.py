@@ -52,7 +52,7 @@ def word_measures(texts: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = flat_bytes(texts)
     words = find_words(texts)
     n = len(texts)
-    per_text = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[offsets])
+    per_text = lambda flags: np.array([np.count_nonzero(flags[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], dtype=np.int64)
     heads = (data & 0xC0) != 0x80  # the first byte of each character
     spaces = np.isin(data, (9, 10, 11, 12, 13, 32))
     out = {"n_words": np.diff(words.first), "word_chars": per_text(heads & ~spaces), "n_symbols": per_text(np.isin(data, list(SYMBOLS)))}
@@ -64,7 +64,7 @@ def word_measures(texts: pa.Array) -> dict[str, np.ndarray]:
     filled = np.searchsorted(words.start, stop) > np.searchsorted(words.start, start)
     start, stop = start[filled], stop[filled]
     text = np.searchsorted(offsets, start, side="right") - 1
-    keys = range_hashes(BYTE_VALUES[data], start, stop) ^ mix(text.astype(np.uint64))
+    keys = range_hashes(data, start, stop, BYTE_VALUES) ^ mix(text.astype(np.uint64))
     distinct = np.unique(keys, return_index=True)[1]
     out["n_dup_lines"] = np.bincount(text, minlength=n) - np.bincount(text[distinct], minlength=n)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = (9, 10, 11, 12, 13, 32)
-#: Bytes of text handled at once; numpy's arrays take about 40 times as much.
+#: Bytes of text handled at once; numpy's arrays take up to 20 times as much.
 CHUNK_BYTES = 2 << 20
 
 _U = np.uint64
@@ -32,6 +32,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Values that range_hashes() takes at once, and the powers of the base for their places.
+_PIECE = 1 << 16
+_POWERS, _INVERSE_POWERS = (np.array([1] + [b] * (_PIECE - 1), dtype=_U).cumprod(dtype=_U) for b in (_BASE, _BASE_INVERSE))
 #: A 64-bit value for each byte, as they are and with A-Z in lower case.
 BYTE_VALUES = mix(np.arange(1, 257, dtype=_U))
 LOWER_VALUES = BYTE_VALUES.copy()
@@ -82,19 +85,26 @@ class Words:
     first: np.ndarray
 
 
-def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the ranges [start, end) of a sequence of 64-bit values: equal ranges, equal hash."""
-    n = len(values)
-    powers = np.full(n + 1, _BASE, dtype=_U)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    sums = np.zeros(n + 1, dtype=_U)
-    np.cumsum(values * powers[:n], out=sums[1:])
-    total = sums[end] - sums[start]
-    del sums
-    powers = np.full(n + 1, _BASE_INVERSE, dtype=_U)
-    powers[0] = 1
-    return mix(total * np.multiply.accumulate(powers)[start])
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hashes of the ranges [start, end) of a sequence of 64-bit values: equal ranges, equal hash.
+
+    ``start`` and ``end`` must ascend. With a ``table``, ``values`` are places
+    in it; the sequence is gone through in pieces and never held as a whole.
+    """
+    at_start, at_end, shift = (np.zeros(len(start), dtype=_U) for _ in range(3))
+    before = 0
+    for piece in range(0, len(values) + 1, _PIECE):
+        part = values[piece : piece + _PIECE]
+        sums = np.zeros(len(part) + 1, dtype=_U)
+        np.cumsum((part if table is None else table[part]) * _POWERS[: len(part)], out=sums[1:])
+        sums = sums * _U(pow(_BASE, piece, 1 << 64)) + _U(before)
+        before = int(sums[-1])
+        a, b = np.searchsorted(start, (piece, piece + _PIECE))
+        at_start[a:b] = sums[start[a:b] - piece]
+        shift[a:b] = _INVERSE_POWERS[start[a:b] - piece] * _U(pow(_BASE_INVERSE, piece, 1 << 64))
+        a, b = np.searchsorted(end, (piece, piece + _PIECE))
+        at_end[a:b] = sums[end[a:b] - piece]
+    return mix((at_end - at_start) * shift)
 
 
 def find_words(texts: pa.Array, lower: bool = False) -> Words:
@@ -111,7 +121,7 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     end = inside.copy()
     end[:-1] &= ~inside[1:] | border[1:-1]
     start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
-    hashes = range_hashes((LOWER_VALUES if lower else BYTE_VALUES)[data], start, end)
+    hashes = range_hashes(data, start, end, LOWER_VALUES if lower else BYTE_VALUES)
     return Words(start, end, hashes, np.searchsorted(start, offsets))
 
 
