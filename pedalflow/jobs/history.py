@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.jobs.common import ELEMENTS_SQL, NORMALIZED_SQL, ride_store, station_feed, station_store, trip_feed
-from pedalflow.operators import audits, station_lookup, sweeps, usage_types
+from pedalflow.operators import audits, bike_moves, station_lookup, sweeps, usage_types
 from pedalflow.plans import ride_cleaning
 from pedalflow.schemas import RIDE_COLUMNS
 from pedalflow.sinks.tables import read_rides
@@ -51,6 +51,11 @@ SELECT d.*, capacity, highest - lowest > capacity AS over_capacity FROM d LEFT J
 """
 
 
+def overnight_bike_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shortest van moves of each night after which stations have their morning stock again."""
+    return bike_moves.overnight_bike_moves(ride_store(spark, tables_dir), station_store(spark, tables_dir))
+
+
 def rides_with_station_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored ride with its stations' names and capacities as listed at the time."""
     return station_lookup.with_station_details(ride_store(spark, tables_dir), station_feed(spark, tables_dir))
