@@ -8,12 +8,15 @@ reported instead of failing all others. The requests run inside
 parallel on the executors rather than on the driver.
 
 ``land_feeds`` stores what it downloads in shared storage, so that later actions
-do not download again. It reads a file line by line and never holds it whole.
+do not download again. It reads a file line by line and never holds it whole;
+files whose names end in ``.gz`` are unpacked on the way.
 """
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 from urllib.request import HTTPRedirectHandler, Request, build_opener
 
 import pandas as pd
@@ -93,7 +96,8 @@ def _file_rows(url: str, kind: str, month: str | None, timeout: float) -> Iterat
         opener = build_opener(_NoRedirect)
         if url.lower().startswith(("http://", "https://")):
             opener.open(Request(url, method="HEAD"), timeout=timeout).close()
-        with opener.open(url, timeout=timeout) as body:
+        with opener.open(url, timeout=timeout) as sent:
+            body = gzip.GzipFile(fileobj=sent) if urlsplit(url).path.endswith(".gz") else sent
             for line in [body.read()] if kind == "stations" else body:
                 yield url, kind, month, line.decode("utf-8", "replace"), None, None
                 n += 1
@@ -123,8 +127,10 @@ def land_feeds(files: DataFrame, path: str, *, timeout: float = 5.0) -> DataFram
                         rows, size = [], 0
             yield pd.DataFrame(rows, columns=LANDED)
 
-    spread = files.select("url", "kind", "month").distinct().repartition("url")
-    spread.mapInPandas(fetch, "url string, kind string, month string, line string, lines long, error string").write.parquet(path)
+    # Spark would join partitions as small as these lists of URLs, and one task would download everything, but for a given number of even ones.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("url", "kind", "month").distinct().repartition(tasks)
+    spread.mapInPandas(fetch, "url string, kind string, month string, line string, lines long, error string").write.option("compression", "zstd").parquet(path)
     landed = files.sparkSession.read.parquet(path)
     problems = landed.where("error is not null").select("url", "error")
     if not problems.isEmpty():

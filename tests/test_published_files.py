@@ -1,5 +1,6 @@
 """The whole run from published files, with files on disk as the published ones."""
 
+import gzip
 import json
 import os
 
@@ -10,7 +11,7 @@ from pedalflow.plans.ride_cleaning import remove_repeated_rides
 from pedalflow.schemas import RIDE_COLUMNS
 from pedalflow.sinks.tables import read_rides, read_stations
 from pedalflow.sinks.versions import current_version
-from pedalflow.sources.feeds import FetchFailed
+from pedalflow.sources.feeds import FetchFailed, land_feeds, landed_trips
 
 
 def _ride(day: str, start: str, end: str | None) -> str:
@@ -54,6 +55,19 @@ def test_refresh_is_all_or_nothing_and_repeatable(spark, published):
     assert current_version(spark, tables[2], "report").endswith("version=1")
 
 
+def test_downloads_are_unpacked_and_shared_by_tasks(spark, scratch):
+    """Made-up trip files, one ride each."""
+    months = [f"2018/{m:02}" for m in range(1, 13)]
+    for month in months:
+        os.makedirs(f"{scratch}/2018", exist_ok=True)
+        with gzip.open(f"{scratch}/{month}.json.gz", "wt", encoding="utf-8") as f:
+            f.write(_ride(f"{month.replace('/', '-')}-01", "1", "2") + "\n")
+    files = spark.createDataFrame([(f"file://{scratch}/{m}.json.gz", "trips", m) for m in months], "url string, kind string, month string")
+    landed = land_feeds(files.repartition("url"), f"{scratch}/landed")
+    assert sorted((r.feed_month, r.started_at[:7]) for r in landed_trips(landed).collect()) == [(m, m.replace("/", "-")) for m in months]
+    assert len(landed.inputFiles()) > 4
+
+
 def test_cleaned_and_removed_rides_are_the_table(spark, data_root, scratch):
     rides = spark.read.parquet(f"{data_root}/odd/ride_store.parquet").select("rides_id", *RIDE_COLUMNS)
     # A run that stopped before the cleaned table was complete leaves a version that doesn't count.
