@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from pedalflow.schemas import STATION_FEED_SCHEMA, TRIP_FEED_SCHEMA
 
-# File paths of monthly trip files end in yyyy/MM.json or year=yyyy/month=MM/<any name>.
-MONTH_FILE_PATTERN = r"(\d{4})/(?:month=)?(\d{2})(?:\.json|(?<=/month=\d\d)/[^/]+)$"
+# File paths of monthly trip files end in yyyy/MM.json, yyyy/MM.json.gz or year=yyyy/month=MM/<any name>.
+MONTH_FILE_PATTERN = r"(\d{4})/(?:month=)?(\d{2})(?:\.json(?:\.gz)?|(?<=/month=\d\d)/[^/]+)$"
 
 
 def schema_from_json_file(spark: SparkSession, path: str) -> T.StructType:
