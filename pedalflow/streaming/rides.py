@@ -122,6 +122,13 @@ def current_values(spark: SparkSession, changelog: str, keys: list[str]) -> Data
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def on_same_days(stored: DataFrame, rides: DataFrame) -> DataFrame:
+    """The stored rides that start on a day of ``rides``, found without a shuffle of the stored table."""
+    days = rides.select(month_label("start_date").alias(RIDE_PARTITION), "start_date").distinct()
+    # One row per day: a bounded side, safe to broadcast.
+    return stored.join(F.broadcast(days), [RIDE_PARTITION, "start_date"], "left_semi")
+
+
 def ride_load_stream(
     trips: DataFrame,
     stations: DataFrame,
@@ -149,9 +156,7 @@ def ride_load_stream(
         rides = reliable_checkpoint(rides)
         if rides.isEmpty():
             return
-        stored = read_rides(spark, target)
-        days = rides.select(month_label("start_date").alias(RIDE_PARTITION), "start_date").distinct()
-        same_days = stored.join(days, [RIDE_PARTITION, "start_date"], "left_semi")
+        same_days = on_same_days(read_rides(spark, target), rides)
         new = reliable_checkpoint(rides.subtract(same_days.select(*RIDE_COLUMNS)))
         problems = check_constraints(new, ride_rules())
         if not problems.isEmpty():

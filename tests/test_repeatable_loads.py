@@ -4,10 +4,11 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.timestamps import feed_timestamp
 from pedalflow.operators.graph import component_labels
+from pedalflow.operators.trips import normalize_trips
 from pedalflow.plans.ride_load import load_rides
 from pedalflow.schemas import TRIP_FEED_SCHEMA
 from pedalflow.sinks.tables import ensure_ride_table, read_rides
-from pedalflow.streaming.rides import ride_load_stream, trip_stream
+from pedalflow.streaming.rides import on_same_days, ride_load_stream, trip_stream
 
 
 def _feed(spark, *days, month="2024/03"):
@@ -44,6 +45,20 @@ def test_stream_restarted_before_a_file_with_earlier_days(spark, scratch):
     assert {str(r.start_date) for r in read_rides(spark, target).collect()} == {"2024-03-20", "2024-03-10"}
 
 
+def test_stored_rides_on_the_days_of_a_batch_are_found_in_place(spark, scratch, capsys):
+    target = f"{scratch}/rides"
+    load_rides(spark, _feed(spark, "2024-03-01", "2024-03-02", "2024-04-02"), _stations(spark), target)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        found = on_same_days(read_rides(spark, target), normalize_trips(_feed(spark, "2024-03-02", "2024-03-03")))
+        found.explain()
+        assert [str(r.start_date) for r in found.collect()] == ["2024-03-02"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_time_with_a_line_break_is_no_time(spark):
     times = spark.createDataFrame([("2023-03-02 08:00:00\n",), ("2023-03-02 08:00:00",)], "t string")
     assert [r[0] is None for r in times.select(feed_timestamp("t")).collect()] == [True, False]
